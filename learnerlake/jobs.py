@@ -285,3 +285,41 @@ def run_partitioned_transaction_store(spark: SparkSession, root: str) -> DataFra
     t = Tables(spark, root)
     path = os.path.join(run_dir(spark, "partitioned_transaction_store"), "raw_transaction_by_month")
     return history.partition_counts(history.write_partitioned_transactions(t.transactions, path))
+
+
+# Models ------------------------------------------------------------------
+
+
+def run_payment_success_model(spark: SparkSession, root: str) -> DataFrame:
+    from learnerlake.plans import models
+
+    return models.payment_success_model(Tables(spark, root).transactions)
+
+
+def run_challenge_completion_model(spark: SparkSession, root: str) -> DataFrame:
+    from learnerlake.plans import models
+
+    t = Tables(spark, root)
+    return models.challenge_completion_model(t.participants, t.challenges)
+
+
+def run_learner_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    from learnerlake.plans import models
+
+    return models.learner_rfm_segments(Tables(spark, root).transactions)
+
+
+def run_monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from learnerlake.plans import models
+
+    return models.monthly_revenue_forecast(Tables(spark, root).transactions)
+
+
+def run_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from learnerlake.plans import models
+
+    t = Tables(spark, root)
+    inter = models.learner_interactions(
+        t.transactions, t.raw("challenge_participants"), t.raw("event_attendees"), t.raw("folder_access")
+    )
+    return models.product_recommendations(inter)
