@@ -41,6 +41,11 @@ CLAMP_LOW = "1900-01-01 00:00:00"
 CLAMP_HIGH = "2100-01-01 00:00:00"
 
 
+def strip(col: Column | str) -> Column:
+    """Remove outer white space of any kind (``trim`` removes only spaces)."""
+    return F.regexp_replace(as_col(col), r"^\s+|\s+$", "")
+
+
 def parse_timestamp(col: Column | str) -> Column:
     """Parse ISO-like text to a timestamp in the session zone; else NULL.
 
@@ -49,7 +54,7 @@ def parse_timestamp(col: Column | str) -> Column:
     Impossible dates such as 2024-02-30 give NULL.
     """
     c = as_col(col)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), F.trim(c).try_cast("timestamp"))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), strip(c).try_cast("timestamp"))
 
 
 def parse_amount(col: Column | str, data_type: str = MONEY_TYPE) -> Column:
@@ -60,7 +65,7 @@ def parse_amount(col: Column | str, data_type: str = MONEY_TYPE) -> Column:
     another numeric type, e.g. ``float`` to keep 32-bit money.
     """
     c = as_col(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast(data_type))
+    return F.when(c.rlike(DECIMAL_PATTERN), strip(c).try_cast(data_type))
 
 
 def parse_int(col: Column | str) -> Column:
@@ -78,7 +83,7 @@ def parse_int(col: Column | str) -> Column:
 
 def parse_bool(col: Column | str) -> Column:
     """Parse true/t/yes/y/1 and false/f/no/n/0 (trimmed, any case); else NULL."""
-    word = F.lower(F.trim(as_col(col)))
+    word = F.lower(strip(col))
     return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(
         word.isin(FALSE_WORDS), F.lit(False)
     )

@@ -267,3 +267,14 @@ def transaction_reasons(raw_txn: DataFrame) -> DataFrame:
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return raw_txn.withColumn("reasons", reasons)
+
+
+CURRENCY_CODE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t}" for t, c in CURRENCY_COLUMNS
+)
+CURRENCY_CODE_AUDIT_SQL = f"""
+SELECT table_name, column_name, value, count(*) AS rows
+FROM ({CURRENCY_CODE_AUDIT_SQL})
+WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[A-Z]{{3}}')
+GROUP BY 1, 2, 3
+"""

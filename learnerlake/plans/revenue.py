@@ -312,3 +312,125 @@ def approx_heavy_entities(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_rows") >= F.lit(min_share) * total).select(
         "entityobjectid", "est_rows", (F.col("est_rows") / total).alias("share")
     )
+
+
+def _txn_cte() -> str:
+    from learnerlake.plans.staging import STAGED_RAW_TRANSACTION_SQL
+
+    return f"WITH txn AS ({STAGED_RAW_TRANSACTION_SQL}) "
+
+
+_YM = (
+    "CAST(year(transactioncreatedat) AS INTEGER) AS year, "
+    "CAST(month(transactioncreatedat) AS INTEGER) AS month"
+)
+
+MONTHLY_REVENUE_BY_CURRENCY_SQL = _txn_cte() + f"""
+SELECT {_YM}, currency, purchasetype AS product_type,
+       count(*) AS payments, sum(amount_paid) AS revenue,
+       count(DISTINCT learnerobjectid) AS learners
+FROM txn WHERE status = 'Success' AND transactioncreatedat IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+COMMUNITY_REVENUE_MONTHLY_SQL = _txn_cte() + f"""
+SELECT communityobjectid, {_YM}, currency,
+       count(CASE WHEN status = 'Success' THEN 1 END) AS payments,
+       sum(CASE WHEN status = 'Success' THEN amount_paid END) AS revenue,
+       count(CASE WHEN status = 'Refunded' THEN 1 END) AS refunds,
+       sum(CASE WHEN status = 'Refunded' THEN amount_paid END) AS refunded_amount,
+       count(DISTINCT CASE WHEN status = 'Success' THEN learnerobjectid END) AS paying_learners
+FROM txn WHERE transactioncreatedat IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = _txn_cte() + """
+, daily AS (
+  SELECT currency, CAST(transactioncreatedat AS DATE) AS day,
+         count(*) AS payments, sum(amount_paid) AS revenue
+  FROM txn WHERE status = 'Success' AND transactioncreatedat IS NOT NULL AND currency IS NOT NULL
+  GROUP BY 1, 2)
+SELECT currency, day, payments, revenue,
+       sum(revenue) OVER (PARTITION BY currency ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
+FROM daily
+"""
+
+REVENUE_ROLLUP_SQL = _txn_cte() + """
+, base AS (SELECT CAST(year(transactioncreatedat) AS INTEGER) AS year,
+                  CAST(month(transactioncreatedat) AS INTEGER) AS month,
+                  purchasetype AS product_type, amount_paid FROM txn)
+SELECT 'type' AS level, year, month, product_type, count(*) AS transactions, sum(amount_paid) AS revenue FROM base GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'month', year, month, NULL, count(*), sum(amount_paid) FROM base GROUP BY 2, 3
+UNION ALL
+SELECT 'year', year, NULL, NULL, count(*), sum(amount_paid) FROM base GROUP BY 2
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, count(*), sum(amount_paid) FROM base
+"""
+
+MONTHLY_REVENUE_PIVOT_SQL = _txn_cte() + f"""
+SELECT {_YM},
+       sum(CASE WHEN purchasetype = 'CHALLENGE' THEN amount_paid END) AS challenge_revenue,
+       sum(CASE WHEN purchasetype = 'FOLDER' THEN amount_paid END) AS folder_revenue,
+       sum(CASE WHEN purchasetype = 'EVENT' THEN amount_paid END) AS event_revenue,
+       sum(CASE WHEN purchasetype = 'SUBSCRIPTION' THEN amount_paid END) AS subscription_revenue,
+       sum(CASE WHEN coalesce(purchasetype IN ('CHALLENGE', 'FOLDER', 'EVENT', 'SUBSCRIPTION'), false)
+                THEN NULL ELSE amount_paid END) AS other_revenue
+FROM txn WHERE status = 'Success'
+GROUP BY 1, 2
+"""
+
+REFUND_AND_CHARGEBACK_RATES_SQL = _txn_cte() + f"""
+SELECT {_YM}, purchasetype AS product_type,
+       count(*) AS payments,
+       count(CASE WHEN status = 'Refunded' OR transactiontype = 'REFUND' THEN 1 END) AS refunded_rows,
+       count(CASE WHEN ischargeback THEN 1 END) AS chargeback_rows,
+       sum(CASE WHEN amount_paid < 0 THEN amount_paid END) AS refunded_amount,
+       round(count(CASE WHEN status = 'Refunded' OR transactiontype = 'REFUND' THEN 1 END) / count(*) * 100, 2) AS refund_pct
+FROM txn GROUP BY 1, 2, 3
+"""
+
+RENEWAL_REVENUE_SHARE_SQL = _txn_cte() + f"""
+SELECT {_YM}, currency,
+       count(*) AS payments,
+       count(CASE WHEN isrenewalpayment THEN 1 END) AS renewals,
+       sum(amount_paid) AS revenue,
+       sum(CASE WHEN isrenewalpayment THEN amount_paid END) AS renewal_revenue,
+       round(count(CASE WHEN isrenewalpayment THEN 1 END) / count(*) * 100, 2) AS renewal_pct
+FROM txn
+WHERE purchasetype = 'SUBSCRIPTION' AND status = 'Success' AND transactioncreatedat IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PAYMENT_SUCCESS_RATES_SQL = _txn_cte() + """
+SELECT paymentprovider, paymentmethod,
+       count(*) AS attempts,
+       count(CASE WHEN status = 'Success' THEN 1 END) AS successes,
+       round(count(CASE WHEN status = 'Success' THEN 1 END) / count(*) * 100, 2) AS success_pct,
+       avg(CAST(retrycount AS DOUBLE)) AS avg_retry,
+       count(CASE WHEN ischargeback THEN 1 END) AS chargebacks
+FROM txn WHERE status IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = _txn_cte() + f"""
+, lagged AS (
+  SELECT {_YM}, amount_paid,
+         epoch_us(createdat) - epoch_us(transactioncreatedat) AS lag_us
+  FROM txn WHERE transactioncreatedat IS NOT NULL AND createdat IS NOT NULL)
+SELECT year, month, count(*) AS rows,
+       count(CASE WHEN lag_us > 86400000000 THEN 1 END) AS late_rows,
+       CAST(floor(max(lag_us) / 86400000000) AS BIGINT) AS max_lag_days,
+       sum(CASE WHEN lag_us > 86400000000 THEN amount_paid END) AS late_amount
+FROM lagged GROUP BY 1, 2
+"""
+
+TOP_LEARNERS_BY_SPEND_SQL = _txn_cte() + """
+, spend AS (
+  SELECT currency, learnerobjectid, sum(amount_paid) AS spent, count(*) AS payments
+  FROM txn
+  WHERE status = 'Success' AND learnerobjectid IS NOT NULL AND currency IS NOT NULL AND amount_paid IS NOT NULL
+  GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY currency ORDER BY spent DESC) AS INTEGER) AS rank FROM spend)
+SELECT * FROM ranked WHERE rank <= 20
+"""

@@ -252,3 +252,32 @@ def run_stage_folder(spark, root: str) -> DataFrame:
 def run_stage_folder_access(spark, root: str) -> DataFrame:
     """Copy raw folder access records into the staging table ``folder_access``."""
     return _run_stage(spark, root, "folder_access")
+
+
+def _sql_staged(raw_table: str, columns: list[str]) -> str:
+    from learnerlake.functions.sql_rules import staged_select
+
+    _, spec = STAGING_SPECS[raw_table]
+    return staged_select(raw_table, columns, dict(spec.parse), dict(spec.renames))
+
+
+# The staged payments, challenges and enrolments as DuckDB SQL over the raw
+# tables; the SQL statements of the jobs build on these.
+STAGED_RAW_TRANSACTION_SQL = _sql_staged(
+    "raw_transaction",
+    [
+        "_id", "transactiontype", "purchasetype", "entityobjectid", "communityobjectid",
+        "learnerobjectid", "originalcurrency", "currency", "originalamount", "amount_paid",
+        "status", "paymentprovider", "paymentmethod", "paymentbrand", "retrycount",
+        "isrenewalpayment", "ischargeback", "transactioncreatedat", "createdat", "updatedat",
+    ],
+)
+STAGED_CHALLENGE_SQL = _sql_staged(
+    "challenge", ["_id", "title", "currency", "amount", "suggestedamount", "minamount", "updatedat"]
+)
+STAGED_PARTICIPANTS_SQL = _sql_staged(
+    "challenge_participants",
+    ["_id", "learnerobjectid", "programobjectid", "status", "joineddate", "completeddate", "kickedoutdate"],
+)
+
+STAGE_RAW_TRANSACTION_SQL = STAGED_RAW_TRANSACTION_SQL

@@ -194,3 +194,64 @@ def run_member_insights(spark, root: str) -> DataFrame:
     summary = learner_transaction_summary(t.transactions)
     free = learner_free_product_actions(t.participants, t.challenges)
     return publish_view(member_insights(summary, free), "member_insights")
+
+
+def _txn_cte() -> str:
+    from learnerlake.plans.staging import STAGED_RAW_TRANSACTION_SQL
+
+    return f"WITH txn AS ({STAGED_RAW_TRANSACTION_SQL}) "
+
+
+def _free_cte() -> str:
+    from learnerlake.plans.staging import STAGED_CHALLENGE_SQL, STAGED_PARTICIPANTS_SQL
+
+    return f"cp AS ({STAGED_PARTICIPANTS_SQL}), c AS ({STAGED_CHALLENGE_SQL}) "
+
+
+LEARNER_TRANSACTION_SUMMARY_SQL = _txn_cte() + """
+SELECT learnerobjectid, purchasetype AS product_type,
+       count(*) AS total_transactions,
+       count(CASE WHEN amount_paid > 0 THEN 1 END) AS paid_transactions,
+       count(CASE WHEN amount_paid = 0 OR amount_paid IS NULL THEN 1 END) AS unpaid_transactions,
+       sum(amount_paid) AS total_amount_spent,
+       coalesce(list(DISTINCT status ORDER BY status) FILTER (WHERE status IS NOT NULL), []) AS transaction_statuses,
+       min(transactioncreatedat) AS first_transaction,
+       max(transactioncreatedat) AS last_transaction
+FROM txn GROUP BY learnerobjectid, purchasetype
+"""
+
+LEARNER_FREE_PRODUCT_ACTIONS_SQL = "WITH " + _free_cte() + """
+SELECT cp.learnerobjectid,
+       count(DISTINCT cp.programobjectid) AS free_challenges_joined,
+       coalesce(list(DISTINCT c.title ORDER BY c.title) FILTER (WHERE c.title IS NOT NULL), []) AS challenge_titles,
+       min(cp.joined_date) AS first_joined_date,
+       max(cp.joined_date) AS last_joined_date
+FROM cp JOIN c ON cp.programobjectid = c._id
+WHERE c.minamount = 0
+GROUP BY cp.learnerobjectid
+"""
+
+PRODUCT_TYPE_CONTRIBUTION_MONTHLY_SQL = _txn_cte() + """
+SELECT CAST(year(transactioncreatedat) AS INTEGER) AS year,
+       CAST(month(transactioncreatedat) AS INTEGER) AS month,
+       purchasetype AS product_type,
+       count(*) AS total_product_actions,
+       count(CASE WHEN amount_paid > 0 THEN 1 END) AS paid_product_actions,
+       count(CASE WHEN amount_paid = 0 OR amount_paid IS NULL THEN 1 END) AS free_product_actions,
+       round(count(CASE WHEN amount_paid > 0 THEN 1 END) / count(*) * 100, 2) AS paid_percentage,
+       round(count(CASE WHEN amount_paid = 0 OR amount_paid IS NULL THEN 1 END) / count(*) * 100, 2) AS free_percentage
+FROM txn GROUP BY 1, 2, 3
+ORDER BY year NULLS FIRST, month NULLS FIRST, product_type NULLS FIRST
+"""
+
+PRODUCT_CONTRIBUTION_SUMMARY_SQL = _txn_cte() + """
+SELECT CAST(year(transactioncreatedat) AS INTEGER) AS year,
+       CAST(month(transactioncreatedat) AS INTEGER) AS month,
+       purchasetype AS product_type,
+       count(*) AS total_transactions,
+       count(CASE WHEN amount_paid > 0 THEN 1 END) AS paid_count,
+       count(CASE WHEN amount_paid = 0 THEN 1 END) AS free_count,
+       sum(amount_paid) AS total_revenue,
+       CAST(sum(amount_paid) AS DOUBLE) / nullif(CAST(sum(sum(amount_paid)) OVER () AS DOUBLE), 0) * 100 AS revenue_percent
+FROM txn GROUP BY 1, 2, 3
+"""
