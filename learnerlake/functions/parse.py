@@ -41,9 +41,13 @@ CLAMP_LOW = "1900-01-01 00:00:00"
 CLAMP_HIGH = "2100-01-01 00:00:00"
 
 
+# White-space characters removed around parsed values.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(col: Column | str) -> Column:
     """Remove outer white space of any kind (``trim`` removes only spaces)."""
-    return F.regexp_replace(as_col(col), r"^\s+|\s+$", "")
+    return F.btrim(as_col(col), F.lit(WHITESPACE))
 
 
 def parse_timestamp(col: Column | str) -> Column:
