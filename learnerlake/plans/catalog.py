@@ -132,7 +132,11 @@ def community_catalog_summary(
         one(folders_raw, "folders", F.count_distinct("_id")),
         one(events_raw, "events", F.count_distinct("_id")),
         one(participants_raw, "enrolments", F.count(F.lit(1))),
-        one(txn.where(F.col("status") == SUCCESS), "paying_learners", F.count_distinct("learnerobjectid")),
+        one(
+            txn,
+            "paying_learners",
+            F.count_distinct(F.when(F.col("status") == SUCCESS, F.col("learnerobjectid"))),
+        ),
     ]
     return union_by_name(parts).groupBy("communityobjectid").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in metrics]

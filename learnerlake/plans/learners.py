@@ -150,10 +150,12 @@ def learner_product_mix(
     """Per learner: successful payments by type, enrolments, bookings, grants."""
     t = F.col("purchasetype")
     known = F.coalesce(t.isin(list(MIX_TYPES)), F.lit(False))
-    pay = txn.where(F.col("status") == SUCCESS).select(
+    # Every payment row names its learner; only successful ones are counted.
+    ok = F.coalesce(F.col("status") == SUCCESS, F.lit(False))
+    pay = txn.select(
         "learnerobjectid",
-        *[F.when(t == v, 1).otherwise(0).alias(n) for v, n in MIX_TYPES.items()],
-        F.when(~known, 1).otherwise(0).alias("other_payments"),
+        *[F.when(ok & (t == v), 1).otherwise(0).alias(n) for v, n in MIX_TYPES.items()],
+        F.when(ok & ~known, 1).otherwise(0).alias("other_payments"),
         F.lit(0).alias("enrolments"), F.lit(0).alias("bookings"), F.lit(0).alias("folder_grants"),
     )
     zeros = {n: F.lit(0) for n in [*MIX_TYPES.values(), "other_payments"]}

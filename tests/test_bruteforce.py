@@ -262,3 +262,60 @@ def test_held_out_accuracy_beats_majority(spark, data_dir):
     acc = sum(r.label == r.prediction for r in rows) / len(rows)
     majority = max(sum(r.label for r in rows), len(rows) - sum(r.label for r in rows)) / len(rows)
     assert acc >= majority - 0.01
+
+
+def test_learner_product_mix(spark, root):
+    t = Tables(spark, root)
+    types = {"CHALLENGE": 0, "FOLDER": 1, "EVENT": 2, "SUBSCRIPTION": 3}
+    want = defaultdict(lambda: [0] * 8)
+    for r in staged_txn(spark, root):
+        if r["learnerobjectid"] is None:
+            continue
+        row = want[r["learnerobjectid"]]
+        if r["status"] == "Success":
+            row[types.get(r["purchasetype"], 4)] += 1
+    for i, name in [(5, "challenge_participants"), (6, "event_attendees"), (7, "folder_access")]:
+        for (learner,) in t.raw(name).select("learnerobjectid").collect():
+            if learner is not None:
+                want[learner][i] += 1
+    got = {r.learnerobjectid: list(r)[1:] for r in jobs.run_learner_product_mix(spark, root).collect()}
+    assert got == dict(want)
+
+
+def test_community_catalog_summary(spark, root):
+    t = Tables(spark, root)
+    want = defaultdict(lambda: [set(), set(), set(), 0, set()])
+    for i, name in [(0, "challenge"), (1, "folder"), (2, "live_events")]:
+        for c, i_d in t.raw(name).select("communityobjectid", "_id").collect():
+            if c is not None:
+                want[c][i].add(i_d)
+    for (c,) in t.raw("challenge_participants").select("communityobjectid").collect():
+        if c is not None:
+            want[c][3] += 1
+    for r in staged_txn(spark, root):
+        c = r["communityobjectid"]
+        if c is not None:
+            entry = want[c]
+            if r["status"] == "Success" and r["learnerobjectid"] is not None:
+                entry[4].add(r["learnerobjectid"])
+    want = {c: [len(v[0]), len(v[1]), len(v[2]), v[3], len(v[4])] for c, v in want.items()}
+    got = {r.communityobjectid: list(r)[1:] for r in jobs.run_community_catalog_summary(spark, root).collect()}
+    assert got == want
+
+
+def test_rolling_7day_revenue(spark, root):
+    rows = [r for r in _success(staged_txn(spark, root))
+            if r["communityobjectid"] and r["currency"] and r["transactioncreatedat"]]
+    daily = defaultdict(list)
+    for r in rows:
+        daily[(r["communityobjectid"], r["currency"], r["transactioncreatedat"].date())].append(r["amount_paid"])
+    want = {}
+    for (c, cur, day), amounts in daily.items():
+        def total(vals):
+            vals = [v for v in vals if v is not None]
+            return sum(vals) if vals else None
+        window = [a for (c2, cur2, d2), am in daily.items() if c2 == c and cur2 == cur and 0 <= (day - d2).days <= 6 for a in am]
+        want[(c, cur, day)] = (total(amounts), total(window))
+    got = {(r.communityobjectid, r.currency, r.day): (r.day_revenue, r.revenue_7d)
+           for r in jobs.run_rolling_7day_revenue_per_community(spark, root).collect()}
+    assert got == want
