@@ -188,3 +188,58 @@ def orphan_references(
         _orphans(txn_raw.where(t == "EVENT"), "raw_transaction", "entityobjectid", events_raw, "live_events"),
     ]
     return union_by_name(parts)
+
+
+def _sql(expr_rule: str, col: str) -> str:
+    from learnerlake.functions.sql_rules import SQL_RULES
+
+    return SQL_RULES[expr_rule](col)
+
+
+def _txn_cte() -> str:
+    from learnerlake.plans.staging import STAGED_RAW_TRANSACTION_SQL
+
+    return f"WITH txn AS ({STAGED_RAW_TRANSACTION_SQL}) "
+
+
+EVENT_ATTENDANCE_SUMMARY_SQL = f"""
+WITH a AS (SELECT eventobjectid, learnerobjectid, status,
+                  {_sql("I", "amount")} AS amount, {_sql("I", "quantity")} AS quantity
+           FROM event_attendees)
+SELECT eventobjectid, count(*) AS bookings, count(DISTINCT learnerobjectid) AS learners,
+       CAST(sum(quantity) AS BIGINT) AS tickets,
+       count(CASE WHEN status = 'ATTENDED' THEN 1 END) AS attended,
+       count(CASE WHEN status = 'CANCELLED' THEN 1 END) AS cancelled,
+       CAST(sum(amount) AS BIGINT) AS booked_amount,
+       coalesce(eventobjectid IN (SELECT _id FROM live_events), false) AS known_event
+FROM a GROUP BY eventobjectid
+"""
+
+FOLDER_ACCESS_SUMMARY_SQL = f"""
+SELECT folderobjectid, count(*) AS grants, count(DISTINCT learnerobjectid) AS learners,
+       count(CASE WHEN status = 'ACTIVE' THEN 1 END) AS active_grants,
+       min({_sql("T", "createdat")}) AS first_grant,
+       max({_sql("T", "lastaccessedat")}) AS last_access,
+       coalesce(folderobjectid IN (SELECT _id FROM folder), false) AS known_folder
+FROM folder_access GROUP BY folderobjectid
+"""
+
+PAID_WITHOUT_ACCESS_SQL = _txn_cte() + """
+SELECT learnerobjectid, entityobjectid AS folderobjectid, count(*) AS payments,
+       min(transactioncreatedat) AS first_paid
+FROM txn
+WHERE status = 'Success' AND purchasetype = 'FOLDER'
+  AND learnerobjectid IS NOT NULL AND entityobjectid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM folder_access g
+                  WHERE g.learnerobjectid = txn.learnerobjectid AND g.folderobjectid = txn.entityobjectid)
+GROUP BY 1, 2
+"""
+
+ACCESS_WITHOUT_PAYMENT_SQL = _txn_cte() + f"""
+SELECT g._id, g.learnerobjectid, g.folderobjectid, {_sql("T", "g.createdat")} AS createdat
+FROM folder_access g
+WHERE g.accesstype = 'PURCHASED' AND g.learnerobjectid IS NOT NULL AND g.folderobjectid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM txn
+                  WHERE txn.status = 'Success' AND txn.purchasetype = 'FOLDER'
+                    AND txn.learnerobjectid = g.learnerobjectid AND txn.entityobjectid = g.folderobjectid)
+"""
