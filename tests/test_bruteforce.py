@@ -319,3 +319,64 @@ def test_rolling_7day_revenue(spark, root):
     got = {(r.communityobjectid, r.currency, r.day): (r.day_revenue, r.revenue_7d)
            for r in jobs.run_rolling_7day_revenue_per_community(spark, root).collect()}
     assert got == want
+
+
+def _py_money_ok(s):
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    if not re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", s):
+        return False
+    try:
+        return abs(Decimal(s.strip())) < Decimal(10) ** 14
+    except InvalidOperation:
+        return False
+
+
+def test_column_parse_failures_for_money(spark, root):
+    t = Tables(spark, root)
+    got = {(r.table_name, r.column_name): (r.non_null_values, r.failed_values)
+           for r in jobs.run_column_parse_failures(spark, root).collect()}
+    for table, col in [("raw_transaction", "amount_paid"), ("raw_transaction", "originalamount"), ("challenge", "minamount")]:
+        values = [r[0] for r in t.raw(table).select(col).collect() if r[0] is not None]
+        failed = sum(1 for v in values if not _py_money_ok(v))
+        assert got[(table, col)] == (len(values), failed)
+
+
+def test_json_payload_audit_items(spark, root):
+    import json
+    import re
+
+    def parse(s):
+        # Python's json with single quotes mapped, as a lenient reference parser.
+        for text in (s, s.replace("'", '"')):
+            try:
+                v = json.loads(text)
+            except ValueError:
+                continue
+            if isinstance(v, dict):
+                return [v]
+            if isinstance(v, list) and all(isinstance(x, dict) for x in v):
+                return v
+            return None
+        return None
+
+    cells = [r[0] for r in Tables(spark, root).raw("challenge_participants").select("items").collect()]
+    counts = Counter()
+    for c in cells:
+        if c is None:
+            counts["null"] += 1
+            continue
+        shape = "array" if re.match(r"\[.*\]", c) else "object" if re.fullmatch(r"\{.*\}\n?", c) else None
+        parsed = parse(c)
+        if shape is None:
+            counts["rejected"] += 1
+        elif parsed is None:
+            counts["malformed"] += 1
+        else:
+            counts[shape] += 1
+            counts["elements"] += len(parsed)
+    row = [r for r in jobs.run_json_payload_audit(spark, root).collect() if r.column_name == "items"][0]
+    assert (row.null_cells, row.array_cells, row.object_cells, row.rejected_cells, row.malformed_cells, row.elements) == (
+        counts["null"], counts["array"], counts["object"], counts["rejected"], counts["malformed"], counts["elements"]
+    )
