@@ -116,3 +116,9 @@ def date_label(col: Column | str) -> Column:
 def month_label(col: Column | str) -> Column:
     """Format a timestamp as ``yyyy-MM``."""
     return F.date_format(as_col(col), "yyyy-MM")
+
+
+def calendar_parts(col: Column | str) -> tuple[Column, Column]:
+    """(year, month) of a timestamp in the session time zone."""
+    c = as_col(col)
+    return F.year(c).alias("year"), F.month(c).alias("month")

@@ -164,3 +164,13 @@ def _flatten(df: DataFrame, spec: JsonFlatten) -> DataFrame:
         order.extend(spec.fields.values() if c == source else [c])
     order.extend(c for c in flat.columns if c not in order and c != source)
     return flat.select(*order)
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Exact, case-sensitive equality filter; NULL never matches."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total ascending order on ``keys`` with NULLs first."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

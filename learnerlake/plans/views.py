@@ -11,6 +11,8 @@ from learnerlake.functions.metrics import (
     distinct_values,
     percent_where,
 )
+from learnerlake.functions.parse import calendar_parts
+from learnerlake.operators.conform import sort_rows
 from learnerlake.operators.enrich import matching_rows, share_of_total
 
 
@@ -53,10 +55,8 @@ def learner_free_product_actions(participants: DataFrame, challenges: DataFrame)
 
 
 def _calendar(transactions: DataFrame) -> DataFrame:
-    ts = F.col("transactioncreatedat")
     return transactions.select(
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
+        *calendar_parts("transactioncreatedat"),
         F.col("purchasetype").alias("product_type"),
         "amount_paid",
     )
@@ -69,7 +69,7 @@ def product_type_contribution_monthly(transactions: DataFrame) -> DataFrame:
     percentages need not sum to 100.
     """
     paid, _, unpaid = amount_predicates("amount_paid")
-    return (
+    monthly = (
         _calendar(transactions)
         .groupBy("year", "month", "product_type")
         .agg(
@@ -79,12 +79,8 @@ def product_type_contribution_monthly(transactions: DataFrame) -> DataFrame:
             percent_where(paid).alias("paid_percentage"),
             percent_where(unpaid).alias("free_percentage"),
         )
-        .orderBy(
-            F.col("year").asc_nulls_first(),
-            F.col("month").asc_nulls_first(),
-            F.col("product_type").asc_nulls_first(),
-        )
     )
+    return sort_rows(monthly, ["year", "month", "product_type"])
 
 
 def monthly_product_counts(transactions: DataFrame) -> DataFrame:

@@ -143,3 +143,14 @@ def test_item_count_keeps_wrong_typed_fields(spark):
     # A text index is the wrong type for the integer field; the element still counts.
     got = one_col(spark, ['[{"itemObjectId":"a","index":"3"},{"index":2}]'], lambda c: json_item_count(c, ITEM_ELEMENT))
     assert got == [2]
+
+
+def test_filter_sort_and_calendar(spark):
+    from learnerlake.functions.parse import calendar_parts
+    from learnerlake.operators.conform import filter_equals, sort_rows
+
+    df = spark.createDataFrame([("b", "Success"), (None, "success"), ("a", None)], "k string, s string")
+    assert [r.k for r in filter_equals(df, "s", "Success").collect()] == ["b"]
+    assert [r.k for r in sort_rows(df, ["k"]).collect()] == [None, "a", "b"]
+    ts = spark.createDataFrame([("2024-03-01T23:30:00-02:00",)], "t string").select(parse_timestamp("t").alias("t"))
+    assert tuple(ts.select(*calendar_parts("t")).first()) == (2024, 3)
