@@ -348,7 +348,7 @@ def test_json_payload_audit_items(spark, root):
     import re
 
     def parse(s):
-        # Python's json with single quotes mapped, as a lenient reference parser.
+        # Python's json, retried with single quotes mapped, as an independent parser.
         for text in (s, s.replace("'", '"')):
             try:
                 v = json.loads(text)
