@@ -35,3 +35,21 @@ def test_view_scan_is_pruned(spark, data_dir):
     assert "ReadSchema: struct<purchasetype:string,amount_paid:string,transactioncreatedat:string>" in text or (
         "retrycount" not in text and "paymentbrand" not in text
     )
+
+
+def test_command_line_lists_every_job():
+    from learnerlake.__main__ import available_jobs
+
+    names = available_jobs()
+    for name in ["stage_raw_transaction", "report_transaction_details", "product_contribution_summary",
+                 "learner_purchase_gaps", "stream_stage_transactions", "payment_success_model"]:
+        assert name in names
+    assert "dir" not in names
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from learnerlake.__main__ import available_jobs
+
+    out = f"{scratch}/out"
+    available_jobs()["revenue_rollup"](spark, f"{data_dir}/sf0.001").write.parquet(out)
+    assert spark.read.parquet(out).where("level = 'all'").count() == 1
