@@ -66,7 +66,10 @@ class Vocabulary:
         return joined, np.diff(np.searchsorted(np.cumsum(self.width[joined]), ends, "right"), prepend=0)
 
 
-vocabulary = lru_cache(maxsize=1)(Vocabulary)
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a file, read once by each worker process."""
+    return Vocabulary(path)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
