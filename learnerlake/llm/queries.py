@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnerlake.llm import decontaminate, lines, packing, quality, simhash
+from learnerlake.llm import decontaminate, lines, packing, passages, quality, simhash, suffixes
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +52,15 @@ def run_packing(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def run_copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without passages of 13 words or more that an earlier document holds."""
+    found = passages.remove_copied_passages(_documents(spark, root), width=13)
+    return found.select("doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256"))
+
+
+def run_copied_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the bytes of strings of 100 bytes or more that occur earlier."""
+    found = suffixes.remove_copied_bytes(_documents(spark, root), width=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
