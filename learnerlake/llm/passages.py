@@ -12,13 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from learnerlake.llm import text as tx
 from learnerlake.llm import windows as wd
 
 GRAM = 3  # words of a minimiser
-RESULT = {"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()}
 
 
 def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,48 +88,44 @@ def remove_copied_passages(docs: DataFrame, width: int = 13, doc_id: str = "doc_
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = tx.text_bytes(batch.column(1))
-            ids = batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b in tx.chunks(bounds, wd.CHUNK_BYTES):
-                runs, key = runs_of(ids[a:b], data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], width)
-                if not len(key):
-                    continue
-                # Copies within the chunk are settled here, so a common passage leaves it once.
-                twice = wd.later(wd.equal_strings(runs.data, runs.begin, runs.size), runs.doc)
-                done = wd.joined_spans(np.stack((runs.doc, runs.start, runs.start + runs.count + width - 1))[:, twice])
-                bucket = (key[~twice] % np.uint64(buckets)).astype(np.int64)
-                yield wd.sent(runs.take(~twice), bucket, tuple(done))
+            ids = batch.column(0).fill_null(wd.NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+            parts = [
+                runs_of(ids[a:b], data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], width)
+                for a, b in tx.chunks(bounds)
+            ]
+            if not parts:
+                continue
+            runs, key = wd.Runs.joined([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+            # Copies within the batch are settled here, so a common passage leaves it once.
+            twice = wd.later(wd.equal_strings(runs.data, runs.begin, runs.size), runs.doc)
+            done = wd.joined_spans(np.stack((runs.doc, runs.start, runs.start + runs.count + width - 1))[:, twice])
+            bucket = (key[~twice] % np.uint64(buckets)).astype(np.int64)
+            yield wd.sent(runs.take(~twice), bucket, tuple(done))
+
+    def sizes(count: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        ends = np.flatnonzero(joined == 32) + 1
+        return np.diff(ends[np.cumsum(count + width - 1) - 1], prepend=0)
 
     def meet(table: pa.Table) -> pa.Table:
-        runs, done = wd.received(table)
+        runs, done = wd.received(table, sizes)
         found = copied(runs, width) if runs else []
         return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []))
 
     spans = docs.mapInArrow(send, wd.SENT).groupBy("bucket").applyInArrow(meet, wd.SPANS)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = tx.text_bytes(batch.column(text))
-            for a, b in tx.chunks(bounds, wd.CHUNK_BYTES):
-                part, edges = data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]
-                starts, ends = tx.word_spans(part, edges)
-                top = np.searchsorted(starts, edges)
-                gone = wd.removed(batch.slice(a, b - a), top[:-1], len(starts))
-                body, to = spaced(part, starts[~gone], ends[~gone])
-                left = np.append(0, np.cumsum(~gone))[top]
-                cut = np.append(0, to)[left]
-                last = np.zeros(len(body), bool)
-                last[cut[1:][np.diff(left) > 0] - 1] = True  # the space after a document's last word
-                cut = cut - np.append(0, np.cumsum(last))[cut]
-                kept = pa.StringArray.from_buffers(b - a, pa.py_buffer(cut.astype("<i4")), pa.py_buffer(body[~last]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(doc_id).slice(a, b - a), np.diff(top), np.diff(top) - np.diff(left), kept],
-                    names=[doc_id, *RESULT],
-                )
-
-    schema = T.StructType([
-        docs.schema[doc_id],
-        T.StructField("n_words", T.LongType()),
-        T.StructField("n_removed", T.LongType()),
-        T.StructField("kept_text", T.StringType()),
-    ])
-    return wd.with_spans(docs, spans, doc_id).mapInArrow(finish, schema)
+    def finish(data: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> list:
+        starts, ends = tx.word_spans(data, bounds)
+        top = np.searchsorted(starts, bounds)
+        gone = tx.covered(top[row] + start, top[row] + end, len(starts))
+        body, to = spaced(data, starts[~gone], ends[~gone])
+        left = np.append(0, np.cumsum(~gone))[top]
+        cut = np.append(0, to)[left]
+        last = np.zeros(len(body), bool)
+        last[cut[1:][np.diff(left) > 0] - 1] = True  # the space after a document's last word
+        cut = cut - np.append(0, np.cumsum(last))[cut]
+        kept = pa.StringArray.from_buffers(
+            len(bounds) - 1, pa.py_buffer(cut.astype("<i4")), pa.py_buffer(np.ascontiguousarray(body[~last]))
+        )
+        return [np.diff(top), np.diff(top) - np.diff(left), kept]
+
+    return wd.without_spans(docs, spans, buckets, f"{doc_id} long, n_words long, n_removed long, kept_text string", finish)

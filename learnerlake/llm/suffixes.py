@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from learnerlake.llm import text as tx
 from learnerlake.llm import windows as wd
@@ -89,15 +88,19 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
     docs = docs.select(doc_id, text)
     buckets = wd.bucket_count(docs, text)
 
-    def chunks(batches: Iterator[pa.RecordBatch]):
+    def runs_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[wd.Runs, np.ndarray]]:
         for batch in batches:
             data, bounds = tx.text_bytes(batch.column(1))
-            ids = batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b in tx.chunks(bounds, wd.CHUNK_BYTES):
-                yield runs_of(ids[a:b], data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], width)
+            ids = batch.column(0).fill_null(wd.NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+            parts = [
+                runs_of(ids[a:b], data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], width)
+                for a, b in tx.chunks(bounds)
+            ]
+            if parts:
+                yield wd.Runs.joined([p[0] for p in parts]), np.concatenate([p[1] for p in parts], axis=1)
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lead in chunks(batches):
+        for _, lead in runs_of_batches(batches):
             yield pa.RecordBatch.from_arrays([pa.array(lead[0].view(np.int64))], ["lead"])
 
     one_in = max(1, buckets * wd.BUCKET_BYTES // SAMPLE_BYTES)
@@ -106,41 +109,32 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
     splitters = sample[np.arange(1, buckets) * len(sample) // buckets] if len(sample) else sample
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, lead in chunks(batches):
-            if not len(runs.doc):
-                continue
-            # Copies within the chunk are settled here, so a common passage leaves it once.
+        for runs, lead in runs_of_batches(batches):
+            # Copies within the batch are settled here, so a common passage leaves it once.
             twice = wd.later(wd.equal_strings(runs.data, runs.begin, runs.size), runs.doc, runs.start)
             done = wd.joined_spans(np.stack((runs.doc, runs.start, runs.start + runs.size))[:, twice])
             yield wd.sent(runs.take(~twice), ranges_of(lead[:, ~twice], splitters), tuple(done))
 
     def meet(table: pa.Table) -> pa.Table:
-        runs, done = wd.received(table)
+        runs, done = wd.received(table, lambda count, _: count + width - 1)
         found = copied(runs, width) if runs else []
         return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []))
 
     spans = docs.mapInArrow(send, wd.SENT).groupBy("bucket").applyInArrow(meet, wd.SPANS)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = tx.text_bytes(batch.column(text))
-            for a, b in tx.chunks(bounds, wd.CHUNK_BYTES):
-                part, edges = data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]
-                gone = wd.removed(batch.slice(a, b - a), edges[:-1], len(part))
-                opened = gone.copy()
-                opened[1:] &= ~gone[:-1]
-                inner = edges[:-1][edges[:-1] < edges[1:]]
-                opened[inner] = gone[inner]
-                total = lambda mask, edges=edges: np.diff(np.append(0, np.cumsum(mask))[edges])
-                cut = np.append(0, np.cumsum(~gone))[edges]
-                kept = pa.Array.from_buffers(
-                    pa.binary(), b - a, [None, pa.py_buffer(cut.astype("<i4")), pa.py_buffer(part[~gone])]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(doc_id).slice(a, b - a), np.diff(edges), total(gone), total(opened), kept],
-                    names=schema.names,
-                )
-
-    counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
-    schema = T.StructType([docs.schema[doc_id], *counts, T.StructField("kept", T.BinaryType())])
-    return wd.with_spans(docs, spans, doc_id).mapInArrow(finish, schema)
+    def finish(data: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> list:
+        gone = tx.covered(bounds[row] + start, bounds[row] + end, len(data))
+        opened = gone.copy()
+        opened[1:] &= ~gone[:-1]
+        first = bounds[:-1][bounds[:-1] < bounds[1:]]
+        opened[first] = gone[first]
+        total = lambda mask: np.append(0, np.cumsum(mask))[bounds]
+        kept = pa.Array.from_buffers(
+            pa.binary(),
+            len(bounds) - 1,
+            [None, pa.py_buffer(total(~gone).astype("<i4")), pa.py_buffer(np.ascontiguousarray(data[~gone]))],
+        )
+        return [np.diff(bounds), np.diff(total(gone)), np.diff(total(opened)), kept]
+
+    schema = f"{doc_id} long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return wd.without_spans(docs, spans, buckets, schema, finish)

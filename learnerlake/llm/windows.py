@@ -9,7 +9,7 @@ hold an equal window.  In a task, all work is done on whole arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from learnerlake.llm import text as tx
 
-#: Documents whose runs are compared before they leave their task.
-CHUNK_BYTES = 4_000_000
 #: Text for each bucket, on average.
 BUCKET_BYTES = 4_000_000
 
+LEVEL = 5  # of compression
+
 SENT = "bucket int, runs long, body binary"
+NO_ID = -(1 << 63)  # stands for a null id on the way
 SPANS = "doc long, start long, end long"
 
 
@@ -106,26 +107,36 @@ class Runs:
     def take(self, which: np.ndarray) -> Runs:
         return Runs(*(getattr(self, f.name)[which] for f in fields(self)[:-1]), self.data)
 
+    @classmethod
+    def joined(cls, parts: list[Runs]) -> Runs:
+        """The runs of several chunks over one array of bytes."""
+        shifts = np.cumsum([0, *(len(p.data) for p in parts)])
+        begin = np.concatenate([p.begin + shift for p, shift in zip(parts, shifts, strict=False)])
+        columns = {f.name: np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(cls)}
+        return cls(**columns | {"begin": begin})
+
     def packed(self) -> bytes:
         """All columns and strings, compressed; documents as differences, which take less."""
         body = (
             np.diff(self.doc, prepend=0).astype("<i8"), self.start.astype("<u4"), self.count.astype("<u2"),
-            self.size.astype("<u4"), self.mark.astype("<u4"), self.data[ranges(self.begin, self.size)],
+            (self.mark & 0xFFFF).astype("<u2"), (self.mark >> 16 & 0xFF).astype("u1"),
+            self.data[ranges(self.begin, self.size)],
         )
-        return zstandard.compress(b"".join(part.tobytes() for part in body), 3)
+        return zstandard.compress(b"".join(part.tobytes() for part in body), LEVEL)
 
     @classmethod
-    def unpacked(cls, rows: Iterable[tuple[int, bytes]]) -> Runs:
+    def unpacked(cls, rows: Iterable[tuple[int, bytes]], sizes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Runs:
+        """The runs of several packed rows; ``sizes`` tells each string's bytes from the counts and all bytes."""
         parts = []
-        for count, packed in rows:
+        for rows_in, packed in rows:
             body, at, columns = zstandard.decompress(packed), 0, []
-            for kind in ("<i8", "<u4", "<u2", "<u4", "<u4"):
-                columns.append(np.frombuffer(body, kind, count, at).astype(np.int64))
-                at += columns[-1].size * np.dtype(kind).itemsize
-            columns[0] = np.cumsum(columns[0])
-            parts.append((*columns, np.frombuffer(body, np.uint8, offset=at)))
-        doc, start, count, size, mark, data = (np.concatenate(x) for x in zip(*parts, strict=True))
-        return cls(doc, start, count, mark, np.cumsum(size) - size, size, data)
+            for kind in ("<i8", "<u4", "<u2", "<u2", "u1"):
+                columns.append(np.frombuffer(body, kind, rows_in, at).astype(np.int64))
+                at += rows_in * np.dtype(kind).itemsize
+            parts.append((np.cumsum(columns[0]), *columns[1:], np.frombuffer(body, np.uint8, offset=at)))
+        doc, start, count, low, high, data = (np.concatenate(x) for x in zip(*parts, strict=True))
+        size = sizes(count, data)
+        return cls(doc, start, count, high << 16 | low, np.cumsum(size) - size, size, data)
 
 
 def sent(runs: Runs, bucket: np.ndarray, done: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
@@ -138,18 +149,18 @@ def sent(runs: Runs, bucket: np.ndarray, done: tuple[np.ndarray, np.ndarray, np.
         for a, b in zip(first.tolist(), [*first[1:].tolist(), len(bucket)], strict=len(first) > 0)
     ]
     if len(done[0]):
-        body = zstandard.compress(np.stack(done).astype("<i8").tobytes(), 3)
+        body = zstandard.compress(np.stack(done).astype("<i8").tobytes(), LEVEL)
         rows.append((int(done[0][0]) % (int(bucket[-1]) + 1 if len(bucket) else 1), -len(done[0]), body))
     columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.int64(), pa.binary()))]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "runs", "body"])
 
 
-def received(table: pa.Table) -> tuple[Runs | None, list[np.ndarray]]:
+def received(table: pa.Table, sizes: Callable) -> tuple[Runs | None, list[np.ndarray]]:
     """The runs of a bucket and the settled spans that came with them."""
     rows = list(zip(table["runs"].to_pylist(), table["body"].to_pylist(), strict=True))
     done = [np.frombuffer(zstandard.decompress(body), "<i8").reshape(3, -1) for n, body in rows if n < 0]
     rows = [row for row in rows if row[0] > 0]
-    return (Runs.unpacked(rows) if rows else None), done
+    return (Runs.unpacked(rows, sizes) if rows else None), done
 
 
 def span_table(found: list[np.ndarray]) -> pa.Table:
@@ -175,17 +186,58 @@ def bucket_count(docs: DataFrame, text: str) -> int:
     return 1 + total // BUCKET_BYTES
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, doc_id: str) -> DataFrame:
-    """Every document with the lists ``_from`` and ``_to`` of its spans, or nulls."""
-    lists = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    lists = lists.select("doc", F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
-    return docs.join(lists, docs[doc_id] == lists["doc"], "left").drop("doc")
+def without_spans(
+    docs: DataFrame, spans: DataFrame, parts: int, schema: str, finish: Callable[..., list]
+) -> DataFrame:
+    """Every document (id, text) with its spans, as ``finish`` puts them together.
 
+    Texts travel compressed, many in a row, and meet their spans in ``parts``
+    groups.  ``finish`` gets bytes, bounds, and the row, start and end of each
+    span, and returns all columns but the id.
+    """
 
-def removed(batch: pa.RecordBatch, first: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` items lie in a span; ``first`` has each row's first item."""
-    lists = batch.column("_from"), batch.column("_to")
-    counts = pa.compute.list_value_length(lists[0]).fill_null(0).to_numpy(zero_copy_only=False)
-    base = np.repeat(first, counts)
-    starts, ends = (base + x.flatten().to_numpy(zero_copy_only=False) for x in lists)
-    return tx.covered(starts.astype(np.int64), ends.astype(np.int64), size)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = tx.text_bytes(batch.column(1))
+            ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = (tx.mix(ids) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            rows = []
+            for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
+                sizes = np.diff(bounds)[group]
+                body = (ids[group].astype("<i8"), sizes.astype("<i8"), data[ranges(bounds[group], sizes)])
+                packed = zstandard.compress(b"".join(x.tobytes() for x in body), LEVEL)
+                rows.append((int(part[group[0]]), len(group), packed))
+            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "texts", "body"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = (tx.mix(batch.column(0).to_numpy()) % np.uint64(parts)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", *batch.schema.names])
+
+    def meet(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        ids, sizes, bodies = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
+        for count, packed in zip(texts["texts"].to_pylist(), texts["body"].to_pylist(), strict=True):
+            body = zstandard.decompress(packed)
+            ids.append(np.frombuffer(body, "<i8", count))
+            sizes.append(np.frombuffer(body, "<i8", count, 8 * count))
+            bodies.append(np.frombuffer(body, np.uint8, offset=16 * count))
+        ids, bounds = np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(sizes)))
+        # Rows with one id all get its spans.
+        order = np.argsort(ids, kind="stable")
+        doc, start, end = (marks[name].to_numpy() for name in ("doc", "start", "end"))
+        low, high = (np.searchsorted(ids[order], doc, side) for side in ("left", "right"))
+        row = order[ranges(low, high - low)]
+        start, end = np.repeat(start, high - low), np.repeat(end, high - low)
+        columns = finish(np.concatenate(bodies), bounds, row, start, end)
+        return pa.Table.from_arrays([pa.array(ids, mask=ids == NO_ID), *map(_array, columns)], names)
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    texts = docs.mapInArrow(pack, "part int, texts long, body binary")
+    marks = spans.mapInArrow(mark, f"part int, {SPANS}")
+    return texts.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(meet, schema)
+
+
+def _array(column: np.ndarray | pa.Array) -> pa.Array:
+    return column if isinstance(column, pa.Array) else pa.array(column)
