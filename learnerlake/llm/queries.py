@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnerlake.llm import decontaminate, lines, packing, passages, quality, simhash, suffixes
+from learnerlake.llm import decontaminate, lines, packing, passages, private, quality, shards, simhash, suffixes, urls
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +64,47 @@ def run_copied_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the bytes of strings of 100 bytes or more that occur earlier."""
     found = suffixes.remove_copied_bytes(_documents(spark, root), width=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_url_filters(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on every page's URL."""
+    rules = (
+        urls.site_rule("com", "/", "allow"),
+        urls.site_rule("example.com", "/en/", "block"),
+        urls.site_rule("www.example.com", "/en/", "allow"),
+        urls.site_rule("net", "/es/", "block"),
+        urls.site_rule("net", "/fr/", "block"),
+    )
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
+    return urls.judge_urls(pages, rules + urls.UNWANTED).drop("url")
+
+
+def run_private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    found = private.find_private(_documents(spark, root))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, private.BASE), _sha256(listed("base")).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+def run_sharding(spark: SparkSession, root: str) -> DataFrame:
+    """The shard, of 24 with near equal sizes, and the place there of every document."""
+    records = _documents(spark, root).select(
+        "doc_id",
+        F.xxhash64("text").alias("key"),
+        shards.text_size("text").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
+    )
+    return shards.assign_shards(records, 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
