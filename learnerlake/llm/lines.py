@@ -94,8 +94,14 @@ class LineRuns:
                 self.levels[level] = []
 
     def common(self) -> DataFrame:
-        """The lines held by ``min_docs`` documents or more, and the newest of these."""
-        return self.merged().where(F.col("docs") >= self.min_docs).select(*KEY, "newest")
+        """The lines held by ``min_docs`` documents or more, and the newest of these.
+
+        They are written as a table, so that a join with them can split a line
+        that very many documents hold.
+        """
+        found = self.merged().where(F.col("docs") >= self.min_docs).select(*KEY, "newest")
+        found.write.parquet(path := f"{self.folder}/common")
+        return self.spark.read.parquet(path)
 
 
 def _sum(rows: DataFrame) -> DataFrame:
