@@ -70,8 +70,12 @@ def json_item_count(
     """Number of parsed elements; NULL or malformed cells give ``missing``.
 
     No shape guard applies, so pretty-printed or space-led arrays count.
+    Arrays with anything but objects, and cells with text after the closing
+    bracket, are malformed.
     """
-    size = F.array_size(parse_json_array(col, element))
+    parsed = parse_json_array(col, element)
+    whole = as_col(col).rlike(r"[\]}]\s*$") & F.forall(parsed, lambda x: x.isNotNull())
+    size = F.when(whole, F.array_size(parsed))
     return size if missing is None else F.coalesce(size, F.lit(missing))
 
 

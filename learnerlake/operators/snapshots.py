@@ -1,15 +1,16 @@
 """Snapshot tables: atomic replace-by-version with an embedded batch ledger.
 
-A snapshot table is a folder of numbered snapshots ``snapshot=<n>``.  Each
-change writes the next snapshot in one Spark job; the job commit makes it
-visible all at once, and readers take the highest committed snapshot, so a
-change stopped midway leaves the table as it was.  Each snapshot also holds
-marker rows naming every batch merged so far, so merging a batch twice is a
-no-op even across restarts.
+Each change writes a whole snapshot to a folder of its own and then, as its
+last step, one row to the table of commits that names this folder.  Readers
+follow the newest commit, so a change stopped at any moment leaves the table as
+it was, and a retry writes a new folder instead of meeting the old one.  Each
+snapshot also holds marker rows naming every batch merged so far, so merging a
+batch twice is a no-op even across restarts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from learnerlake.operators.dedupe import latest_per_key
 
 KIND = "__kind"
 BATCH = "__batch"
-SNAPSHOT = "snapshot"
+COMMITS = "number long, folder string"
 
 
 class SnapshotTable:
@@ -28,34 +29,33 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
+    def _latest(self) -> tuple[int, str] | None:
+        """Number and folder of the newest committed snapshot."""
         try:
-            return self.spark.read.parquet(self.path)
+            commits = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
         except AnalysisException:
             return None
+        last = commits.orderBy(F.desc("number"), "folder").first()
+        return None if last is None else (last["number"], last["folder"])
 
     def latest_snapshot(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        return df.agg(F.max(SNAPSHOT)).first()[0]
+        last = self._latest()
+        return None if last is None else last[0]
 
-    def _snapshot(self, n: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{SNAPSHOT}={n}")
+    def _snapshot(self) -> DataFrame | None:
+        last = self._latest()
+        return None if last is None else self.spark.read.parquet(f"{self.path}/{last[1]}")
 
     def current(self) -> DataFrame | None:
         """Data rows of the latest snapshot, or None for a new table."""
-        n = self.latest_snapshot()
-        if n is None:
-            return None
-        return self._snapshot(n).where(F.col(KIND) == "row").drop(KIND, BATCH)
+        rows = self._snapshot()
+        return None if rows is None else rows.where(F.col(KIND) == "row").drop(KIND, BATCH)
 
     def merged_batches(self) -> set[str]:
-        n = self.latest_snapshot()
-        if n is None:
+        rows = self._snapshot()
+        if rows is None:
             return set()
-        marks = self._snapshot(n).where(F.col(KIND) == "batch").select(BATCH).distinct()
-        return {r[0] for r in marks.collect()}
+        return {r[0] for r in rows.where(F.col(KIND) == "batch").select(BATCH).distinct().collect()}
 
     def _write(self, rows: DataFrame, batches: Sequence[str], n: int) -> None:
         data = rows.withColumn(KIND, F.lit("row")).withColumn(BATCH, F.lit(None).cast("string"))
@@ -65,7 +65,10 @@ class SnapshotTable:
             F.lit("batch").alias(KIND),
             F.col(BATCH),
         )
-        data.unionByName(marks).write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT}={n}")
+        folder = f"snapshots/{n}-{uuid.uuid4().hex}"
+        data.unionByName(marks).write.parquet(f"{self.path}/{folder}")
+        commit = self.spark.createDataFrame([(n, folder)], COMMITS).coalesce(1)
+        commit.write.mode("append").parquet(f"{self.path}/commits")
 
     def replace(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Write ``rows`` as the next snapshot, carrying the ledger forward."""

@@ -115,15 +115,14 @@ def with_payment_month(txn: DataFrame) -> DataFrame:
 def write_partitioned_transactions(txn: DataFrame, path: str) -> DataFrame:
     """Write staged payments partitioned by payment year and month.
 
-    Rows are sorted by partition within each task instead of being shuffled
-    to one task per month, so a busy month never lands in a single task and
-    each task keeps one file open at a time.  With dynamic partition
+    Rows are rebalanced by month before the write: a quiet month becomes one
+    file, and a busy one is split over several tasks.  With dynamic partition
     overwrite only the partitions written are replaced.
     """
     spark = txn.sparkSession
     (
         with_payment_month(txn)
-        .sortWithinPartitions("year", "month")
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
@@ -145,16 +144,15 @@ def refresh_monthly_counts(
 ) -> DataFrame:
     """Recompute only the months a batch touches in the monthly count table.
 
-    ``history`` holds every staged payment including the batch (for example
-    the partitioned payment store).  The touched months are at most one row
-    per calendar month, so they are broadcast to prune ``history`` before
-    the recomputation; dynamic partition overwrite then rewrites just those
+    ``history`` holds every staged payment including the batch.  If it has the
+    columns ``year`` and ``month`` of the partitioned payment store, only the
+    partitions of the touched months are read; dynamic partition overwrite then rewrites just those
     (year, month) partitions, and repeating the refresh changes nothing.
     """
     touched = _touched_months(batch)
-    rows = with_payment_month(history)
+    rows = history if {"year", "month"} <= set(history.columns) else with_payment_month(history)
     cond = rows["year"].eqNullSafe(touched["year"]) & rows["month"].eqNullSafe(touched["month"])
-    affected = rows.join(F.broadcast(touched), cond, "left_semi").drop("year", "month")
+    affected = rows.join(touched, cond, "left_semi").drop("year", "month")
     counts = monthly_product_counts(affected)
     (
         counts.write.mode("overwrite")

@@ -227,7 +227,7 @@ def currency_code_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
         for table, col in CURRENCY_COLUMNS
     ]
     cells = union_by_name(parts).where(
-        F.col("value").isNotNull() & ~F.col("value").rlike("^[A-Z]{3}$")
+        F.col("value").isNotNull() & ~F.col("value").rlike(r"\A[A-Z]{3}\z")
     )
     return cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -116,6 +116,7 @@ EVENT_COLUMNS = [
     "pricetype", "suggestedamount", "minamount", "paymentmethod_values",
     "paymentmethod_labels", "paymentmethod_icons", "countryprice_countries",
     "countryprice_currencies", "countryprice_localiseflags",
+    "communityobjectid", "createdat", "updatedat",
 ]
 
 PAYMENT_METHOD_FIELDS = {

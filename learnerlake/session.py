@@ -64,13 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder when running on a cluster"
         )
-    path = tempfile.mkdtemp(prefix="learnerlake-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="learnerlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -18,7 +18,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="learnerlake-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="learnerlake-tests-"))
     apply_defaults(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -261,7 +261,7 @@ def test_held_out_accuracy_beats_majority(spark, data_dir):
     rows = jobs.run_payment_success_model(spark, root).where("split = 'test'").collect()
     acc = sum(r.label == r.prediction for r in rows) / len(rows)
     majority = max(sum(r.label for r in rows), len(rows) - sum(r.label for r in rows)) / len(rows)
-    assert acc >= majority - 0.01
+    assert acc >= majority + 0.03
 
 
 def test_learner_product_mix(spark, root):

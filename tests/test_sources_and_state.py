@@ -85,10 +85,18 @@ def test_snapshot_merge_is_idempotent(spark, data_dir, scratch):
 def test_stopped_snapshot_is_invisible(spark, scratch):
     table = SnapshotTable(spark, os.path.join(scratch, "t"))
     table.replace(spark.createDataFrame([(1,)], "x int"))
-    # A folder with only uncommitted task output stands for a stopped write.
-    os.makedirs(os.path.join(scratch, "t", "snapshot=1", "_temporary", "0"))
+    # A write stopped before its commit leaves a whole or a partial folder behind.
+    commits = table.spark.read.parquet(os.path.join(scratch, "t", "commits"))
+    assert commits.count() == 1
+    spark.createDataFrame([(7,)], "x int").write.parquet(os.path.join(scratch, "t", "snapshots", "1-stopped"))
+    os.makedirs(os.path.join(scratch, "t", "commits", "_temporary", "0"))
     assert table.latest_snapshot() == 0
     assert [r.x for r in table.current().collect()] == [1]
+    # The next write, and one after it, get through.
+    table.apply_batch("b", lambda rows: rows.selectExpr("x + 1 as x"))
+    table.apply_batch("b", lambda rows: rows.selectExpr("x + 1 as x"))
+    assert [r.x for r in table.current().collect()] == [2]
+    assert table.merged_batches() == {"b"}
 
 
 def _land(spark, df, folder, parts):
