@@ -12,7 +12,6 @@ is shuffled once, to meet the marks of its lines.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +54,10 @@ class LineRuns:
     def __init__(self, spark: SparkSession, min_docs: int = 3, fan: int = 3, buckets: int | None = None):
         self.spark, self.min_docs, self.fan = spark, min_docs, fan
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[DataFrame]] = [[]]
+        self.levels: list[list[str]] = [[]]  # names of tables
         self.folder = run_dir(spark, "line-runs")
 
-    def _write(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (
             rows.repartition(self.buckets, *KEY)
@@ -67,30 +66,38 @@ class LineRuns:
             .option("path", f"{self.folder}/{name}")
             .saveAsTable(name)
         )
-        return self.spark.table(name)
+        return name
 
-    def merged(self) -> DataFrame | None:
-        """One row for each line of all runs."""
-        runs = [run for level in self.levels for run in level]
-        return _sum(reduce(DataFrame.unionAll, runs)) if runs else None
+    def _merged(self, runs: list[str]) -> DataFrame:
+        """One row for each line of several runs.
+
+        The runs are read as plain files: Spark 4.1 may sum a union of bucketed
+        tables without an exchange and then gives a line more than one row.
+        """
+        schema = self.spark.table(runs[0]).schema
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in runs))
+        return rows.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("newest").alias("newest"))
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of (doc, hash_a, hash_b) rows, each document being in one batch only."""
+        """Add a batch of (doc, hash_a, hash_b) rows, each document being in one batch only.
+
+        Lines that a run has settled are left out by a merge join with it.
+        """
         fresh = (
             lines.where("hash_a is not null")
             .groupBy("doc", *KEY).agg(F.lit(1).alias("docs"))
             .groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("doc").alias("newest"))
         )
-        if (known := self.merged()) is not None:
-            settled = known.where(F.col("docs") >= self.min_docs).withColumnRenamed("newest", "kept_in")
+        for name in (name for level in self.levels for name in level):
+            settled = self.spark.table(name).where(F.col("docs") >= self.min_docs).withColumnRenamed("newest", "kept_in")
             same = [fresh[k] == settled[k] for k in KEY]
-            fresh = fresh.join(settled, [*same, settled["kept_in"] >= fresh["newest"]], "left_anti")
+            fresh = fresh.join(settled.hint("merge"), [*same, settled["kept_in"] >= fresh["newest"]], "left_anti")
         self.levels[0].append(self._write(fresh))
         for level, runs in enumerate(self.levels):
             if len(runs) >= self.fan:
                 if level + 1 == len(self.levels):
                     self.levels.append([])
-                self.levels[level + 1].append(self._write(_sum(reduce(DataFrame.unionAll, runs))))
+                self.levels[level + 1].append(self._write(self._merged(runs)))
                 self.levels[level] = []
 
     def common(self) -> DataFrame:
@@ -99,15 +106,12 @@ class LineRuns:
         They are written as a table, so that a join with them can split a line
         that very many documents hold.
         """
-        found = self.merged().where(F.col("docs") >= self.min_docs).select(*KEY, "newest")
+        every = self._merged([name for level in self.levels for name in level])
+        found = every.where(F.col("docs") >= self.min_docs).select(*KEY, "newest")
         found.write.parquet(path := f"{self.folder}/common")
         return self.spark.read.parquet(path)
 
 
-def _sum(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("newest").alias("newest"))
-
-
 def dedup_lines(
     docs: DataFrame,
     min_chars: int = 20,

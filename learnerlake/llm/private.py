@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in output order: a pattern, a cheap test that every text with a match passes, and the check of a match.
-#: Look-behinds and possessive repeats only keep long runs of digits or letters from being tried at every place.
+#: Look-behinds and possessive repeats only keep long runs of digits or letters from being tried at every place;
+#: runs of digits too short for a card are passed over, so a text full of numbers has few matches to check.
 BASE = {
     "email": (
         r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -32,7 +33,7 @@ BASE = {
         r"x.value rlike '^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$'",
     ),
     "card": (
-        r"[0-9](?:[ -]?[0-9])++",
+        r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,}+",
         r"[0-9][0-9 -]{12}[0-9]",
         "length(x.digits) between 14 and 19 and aggregate(sequence(1, length(x.digits)), 0, (sum, i) -> sum + "
         "int(substr('01234567890246813579', 1 + int(substr(x.digits, -i, 1)) + if(i % 2 = 0, 10, 0), 1))) % 10 = 0",

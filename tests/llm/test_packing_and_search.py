@@ -99,9 +99,12 @@ def test_private_data(spark):
         ("card", r"[0-9]([\x20-]?[0-9])+", luhn),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 10 <= len(digits(s)) <= 15),
     ]
-    frame = spark.createDataFrame(list(enumerate(PRIVATE)), "doc_id int, text string").repartition(3)
+    rng = random.Random(3)
+    numbers = ["".join(rng.choices("0123456789 -x", [4] * 10 + [3, 3, 1], k=4000)) for _ in range(5)]
+    texts = [*PRIVATE, *numbers]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
     found = {r["doc_id"]: r for r in private.find_private(frame).collect()}
-    for i, text in enumerate(PRIVATE):
+    for i, text in enumerate(texts):
         expected = sorted(
             (m.start(), rank, m.end(), kind)
             for rank, (kind, pattern, valid) in enumerate(kinds)

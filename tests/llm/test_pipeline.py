@@ -18,3 +18,13 @@ def test_stages_keep_columns_and_take_effect(docs, spark, scratch):
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {
         r["doc_id"] for r in current.select("doc_id").collect()
     }
+
+
+def test_repeated_rows_leave_one_document(spark, scratch):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, text + "\n"), (None, None), (None, None), (None, "another text"), (3, "a third one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicate_stage(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, text), (3, "a third one"), (None, None), (None, "another text")], key=str
+    )
