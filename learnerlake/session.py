@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With it, Spark 4.1 may group a union of bucketed tables without an exchange
+    # and return a group in several rows.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
