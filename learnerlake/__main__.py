@@ -4,6 +4,7 @@
     python -m learnerlake --list
 
 RAW_ROOT is the raw-layer folder (one ``<table>.parquet`` per export).
+OUTPUT must not exist yet; nothing there is ever replaced.
 Set ``spark.checkpoint.dir`` (for example in spark-defaults) to the shared
 folder jobs write their tables under.
 """
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     from learnerlake.session import get_session
 
     spark = get_session()
-    registry[args.job](spark, args.raw_root).write.mode("overwrite").format(args.format).save(args.output)
+    registry[args.job](spark, args.raw_root).write.format(args.format).save(args.output)
     return 0
 
 

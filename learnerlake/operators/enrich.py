@@ -52,16 +52,20 @@ def typed_lookup(
 
 
 def attach_group_totals(
-    df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
+    df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], source: DataFrame | None = None
 ) -> DataFrame:
     """Aggregate per key and join the totals back; NULL keys get NULL totals.
 
+    The totals are those of ``source``, by default ``df`` itself.  A narrower
+    table that gives the same totals saves planning a wide ``df`` twice.
+
     The totals are pre-aggregated (map-side partial aggregation) to one row
     per key before the join, so even a key holding a third of all rows adds
     only one row to the shuffle of the small side; the big side's hot
     partition is split by AQE's skew-join handling.
     """
-    totals = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
+    totals = df if source is None else source
+    totals = totals.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else totals
     totals = totals.groupBy(*keys).agg(*aggs)
     return df.join(totals, list(keys), "left")
 

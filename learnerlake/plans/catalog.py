@@ -143,29 +143,15 @@ def community_catalog_summary(
     )
 
 
-def _orphans(
-    child: DataFrame, child_table: str, child_column: str, parent: DataFrame, parent_table: str
-) -> DataFrame:
-    # References are counted per value first (map-side), then matched
-    # against the distinct parent ids, so a hot reference costs one row.
-    refs = (
-        child.where(F.col(child_column).isNotNull())
-        .groupBy(F.col(child_column).alias("ref"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    ids = parent.select(F.col("_id").alias("ref")).distinct().withColumn("__hit", F.lit(True))
-    matched = refs.join(ids, "ref", "left")
-    orphan = F.col("__hit").isNull()
-    return matched.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        count_where(orphan).alias("orphan_keys"),
-    ).select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(child_column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"),
-        "child_rows", "orphan_rows", "orphan_keys",
-    )
+#: Which column of which table refers to which other table.
+REFERENCES = [
+    ("challenge_participants", "programobjectid", "challenge"),
+    ("event_attendees", "eventobjectid", "live_events"),
+    ("folder_access", "folderobjectid", "folder"),
+    ("raw_transaction", "entityobjectid", "challenge"),
+    ("raw_transaction", "entityobjectid", "folder"),
+    ("raw_transaction", "entityobjectid", "live_events"),
+]
 
 
 def orphan_references(
@@ -177,17 +163,42 @@ def orphan_references(
     access_raw: DataFrame,
     txn_raw: DataFrame,
 ) -> DataFrame:
-    """Six references and how many of their rows and keys point nowhere."""
+    """Six references and how many of their rows and keys point nowhere.
+
+    Each table is read once.  References are counted per value first (map-side)
+    and then meet the ids of all parents in one join, so a hot reference costs
+    one row.
+    """
+    names = ["child_table", "child_column", "parent_table"]
     t = F.col("purchasetype")
-    parts = [
-        _orphans(participants_raw, "challenge_participants", "programobjectid", challenges_raw, "challenge"),
-        _orphans(attendees_raw, "event_attendees", "eventobjectid", events_raw, "live_events"),
-        _orphans(access_raw, "folder_access", "folderobjectid", folders_raw, "folder"),
-        _orphans(txn_raw.where(t == "CHALLENGE"), "raw_transaction", "entityobjectid", challenges_raw, "challenge"),
-        _orphans(txn_raw.where(t == "FOLDER"), "raw_transaction", "entityobjectid", folders_raw, "folder"),
-        _orphans(txn_raw.where(t == "EVENT"), "raw_transaction", "entityobjectid", events_raw, "live_events"),
+    bought = F.when(t == "CHALLENGE", "challenge").when(t == "FOLDER", "folder").when(t == "EVENT", "live_events")
+    children = [
+        df.select(F.lit(table).alias(names[0]), F.lit(column).alias(names[1]), parent.alias(names[2]), F.col(column).alias("ref"))
+        for df, table, column, parent in (
+            (participants_raw, "challenge_participants", "programobjectid", F.lit("challenge")),
+            (attendees_raw, "event_attendees", "eventobjectid", F.lit("live_events")),
+            (access_raw, "folder_access", "folderobjectid", F.lit("folder")),
+            (txn_raw, "raw_transaction", "entityobjectid", bought),
+        )
     ]
-    return union_by_name(parts)
+    parents = [
+        df.select(F.lit(table).alias("parent_table"), F.col("_id").alias("ref"))
+        for df, table in ((challenges_raw, "challenge"), (folders_raw, "folder"), (events_raw, "live_events"))
+    ]
+    refs = union_by_name(children).where("ref is not null and parent_table is not null")
+    refs = refs.groupBy(*names, "ref").agg(F.count(F.lit(1)).alias("n"))
+    ids = union_by_name(parents).distinct().withColumn("__hit", F.lit(True))
+    orphan = F.col("__hit").isNull()
+    found = refs.join(ids, ["parent_table", "ref"], "left").groupBy(*names).agg(
+        F.sum("n").alias("child_rows"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        count_where(orphan).alias("orphan_keys"),
+    )
+    listed = txn_raw.sparkSession.createDataFrame(REFERENCES, names)  # also those without any row
+    counts = ["child_rows", "orphan_rows", "orphan_keys"]
+    return listed.join(found, names, "left").select(
+        *names, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)
+    )
 
 
 def _sql(expr_rule: str, col: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnerlake.functions.json import (
@@ -134,8 +134,14 @@ def column_parse_failures(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _row_key(df: DataFrame):
-    return F.struct(*[F.col(c) for c in df.columns])
+def _row_key(df: DataFrame) -> Column:
+    """A SHA-256 of the whole row, so that only ids and keys are shuffled.
+
+    Each value has its length before it and NULL has none, so no two different
+    rows give the same text.
+    """
+    text = lambda c: F.coalesce(F.concat(F.length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string")), F.lit("-"))
+    return F.sha2(F.concat(*map(text, df.columns)), 256).alias("__row")
 
 
 def duplicate_row_report(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -146,7 +152,7 @@ def duplicate_row_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table, df in raw.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_row = df.select("_id", _row_key(df)).groupBy("_id", "__row").agg(F.count(F.lit(1)).alias("__n"))
         per_id = per_row.groupBy("_id").agg(
             F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("versions")
         )
@@ -164,7 +170,8 @@ def duplicate_row_report(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_transaction_ids(txn: DataFrame) -> DataFrame:
     """Payment ids found in two or more staged rows, with versions and statuses."""
-    per_row = txn.groupBy(*txn.columns).agg(F.count(F.lit(1)).alias("__n"))
+    narrow = txn.select("_id", "status", "updatedat", _row_key(txn))
+    per_row = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_id = per_row.groupBy("_id").agg(
         F.sum("__n").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_versions"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnerlake.functions.metrics import classify, count_where, flag_equals
 from learnerlake.functions.parse import date_label, days_between, parse_amount
-from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup
+from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup, union_by_name
 
 REPORT_PARTICIPANT_COLUMNS = [
     "learnerobjectid", "challenge_id", "challenge_title", "currency", "minamount",
@@ -74,6 +74,32 @@ def _product_columns(df: DataFrame, money_is_text: bool) -> DataFrame:
     )
 
 
+def _product_totals(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Payments summed per learner and product, times the rows that the product has.
+
+    These are the totals over payments joined with their products, found
+    without that join.
+    """
+    status = F.col("status")
+    product = ["purchasetype", "entityobjectid"]
+    sums = {
+        "total_paid": F.sum("amount_paid"),
+        "transaction_count": F.count("_id"),
+        "successful_tx_count": count_where(status == "Success"),
+        "failed_tx_count": count_where(status.isNotNull() & (status != "Success")),
+    }
+    paid = facts.where(F.col("purchasetype").isin(list(dims)) & F.col("learnerobjectid").isNotNull())
+    paid = paid.groupBy("learnerobjectid", *product).agg(*(c.alias(name) for name, c in sums.items()))
+    listed = union_by_name([
+        df.select(F.lit(kind).alias(product[0]), F.col("_id").alias(product[1])) for kind, df in dims.items()
+    ])
+    versions = listed.groupBy(*product).agg(F.count(F.lit(1)).alias("versions"))
+    times = F.coalesce("versions", F.lit(1)).cast("decimal(10,0)")
+    return paid.join(versions, product, "left").select(
+        "learnerobjectid", *((F.col(name) * times).cast(paid.schema[name].dataType).alias(name) for name in sums)
+    )
+
+
 def report_transaction_details(
     transactions: DataFrame, challenges: DataFrame, folders: DataFrame
 ) -> DataFrame:
@@ -90,25 +116,19 @@ def report_transaction_details(
         "originalcurrency", "currency", "originalamount", "amount_paid", "status",
         "paymentprovider", "paymentmethod", "paymentbrand",
     )
-    joined = typed_lookup(
-        facts,
-        type_col="purchasetype",
-        fk="entityobjectid",
-        dims={
-            "CHALLENGE": _product_columns(challenges, money_is_text=False),
-            "FOLDER": _product_columns(folders, money_is_text=True),
-        },
-    )
-    status = F.col("status")
+    dims = {
+        "CHALLENGE": _product_columns(challenges, money_is_text=False),
+        "FOLDER": _product_columns(folders, money_is_text=True),
+    }
+    joined = typed_lookup(facts, type_col="purchasetype", fk="entityobjectid", dims=dims)
+    totals = _product_totals(facts, dims)
+    measures = [c for c in totals.columns if c != "learnerobjectid"]
+    paid_type = facts.select(F.sum("amount_paid").alias("s")).schema["s"].dataType
     with_totals = attach_group_totals(
         joined,
         ["learnerobjectid"],
-        [
-            F.sum("amount_paid").alias("total_paid"),
-            F.count("_id").alias("transaction_count"),
-            count_where(status == "Success").alias("successful_tx_count"),
-            count_where(status.isNotNull() & (status != "Success")).alias("failed_tx_count"),
-        ],
+        [F.sum(c).cast(paid_type if c == "total_paid" else "bigint").alias(c) for c in measures],
+        source=totals,
     )
     ts = F.col("transactioncreatedat")
     return with_totals.select(

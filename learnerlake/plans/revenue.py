@@ -101,12 +101,16 @@ def rolling_7day_revenue_per_community(txn: DataFrame) -> DataFrame:
 def revenue_rollup(txn: DataFrame) -> DataFrame:
     """Counts and revenue by (month, type), month, year and overall.
 
-    One ROLLUP; grouping_id tells a rolled-up NULL from a real NULL group.
+    Payments are summed by month and type first, so ROLLUP repeats only these
+    few rows; grouping_id tells a rolled-up NULL from a real NULL group.
     """
     rows = txn.select(*_ym(), F.col("purchasetype").alias("product_type"), "amount_paid")
-    agg = rows.rollup("year", "month", "product_type").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("amount_paid").alias("revenue"),
+    monthly = rows.groupBy("year", "month", "product_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_paid").alias("amount")
+    )
+    agg = monthly.rollup("year", "month", "product_type").agg(
+        F.sum("n").alias("transactions"),
+        F.sum("amount").cast(monthly.schema["amount"].dataType).alias("revenue"),
         F.grouping_id().alias("__gid"),
     )
     level = (
