@@ -124,9 +124,10 @@ def dedup_lines(
 
     Adds ``n_lines``, ``n_dropped`` and ``kept_text``.  A common line stays in
     the largest id that holds it, with all its occurrences there.  A null text
-    is one empty line.  Rows with a null id, or an id that occurs twice, are
-    treated as one document with that id.  Batches go from the newest ids to
-    the oldest, so the first run that has a line knows where it stays.
+    is one empty line.  Rows that share an id count as one document.  Rows
+    without an id keep all their lines and don't count as holders of any.
+    Batches go from the newest ids to the oldest, so the first run that has a
+    line knows where it stays.
     """
     spark = docs.sparkSession
     runs = LineRuns(spark, min_docs)
