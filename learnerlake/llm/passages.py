@@ -86,7 +86,7 @@ def remove_copied_passages(docs: DataFrame, width: int = 13, doc_id: str = "doc_
     buckets = wd.bucket_count(docs, text)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.smaller(batches, wd.SEND_BYTES):
             data, bounds = tx.text_bytes(batch.column(1))
             ids = batch.column(0).fill_null(wd.NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
             parts = [

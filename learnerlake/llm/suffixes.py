@@ -89,7 +89,7 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
     buckets = wd.bucket_count(docs, text)
 
     def runs_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[wd.Runs, np.ndarray]]:
-        for batch in batches:
+        for batch in tx.smaller(batches, wd.SEND_BYTES):
             data, bounds = tx.text_bytes(batch.column(1))
             ids = batch.column(0).fill_null(wd.NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
             parts = [

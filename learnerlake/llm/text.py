@@ -8,7 +8,7 @@ tab, form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,13 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def smaller(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches of (id, text) cut into ones of about ``limit`` bytes of text."""
+    for batch in batches:
+        for first, last in chunks(text_bytes(batch.column(1))[1], limit):
+            yield batch.slice(first, last - first)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all words; a word never crosses a row's border."""
     inside = ~IS_SPACE[data]

@@ -23,6 +23,9 @@ from learnerlake.llm import text as tx
 #: Text for each bucket, on average.
 BUCKET_BYTES = 4_000_000
 
+#: Text whose runs a task holds and sends at a time; a batch of Spark's is bounded in rows only.
+SEND_BYTES = 12_000_000
+
 LEVEL = 5  # of compression
 
 SENT = "bucket int, runs long, body binary"
