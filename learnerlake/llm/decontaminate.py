@@ -1,9 +1,11 @@
 """Benchmark decontamination by the q-gram lemma and banded alignment.
 
-A benchmark item is cut into overlapping segments.  A stretch of text within k
-edits of a segment of m characters shares at least m - q + 1 - k * q of its
-q-grams, all of them on neighbouring diagonals.  So shared q-grams are counted
-in overlapping diagonal bands, and only bands that reach the bound are aligned.
+A benchmark item is cut into overlapping segments: short ones at a small stride,
+so that a quote holds a whole one wherever it begins, and long ones, which bear
+edits that lie close together.  A stretch of text within k edits of a segment of m
+characters shares at least m - q + 1 - k * q of its q-grams, all of them on
+neighbouring diagonals.  So shared q-grams are counted in overlapping diagonal
+bands, first for whole items, and only bands that reach the bound are aligned.
 The benchmark is the query set: it travels in blocks of bounded size to the
 documents, which are neither shuffled nor compared with each other.
 """
@@ -22,12 +24,16 @@ from pyspark.sql import types as T
 from learnerlake.llm import text as tx
 
 GRAM = 8  # bytes, which one 64-bit number holds
+#: Any quote of QUOTE + QUOTE_STRIDE bytes holds a short segment.
+QUOTE, QUOTE_STRIDE = 64, 8
 SEGMENT, STRIDE = 96, 48
 #: Edits allowed for each byte of a segment.
 EDIT_SHARE = 0.08
 #: Diagonals of a band; a band starts at every half width.
 BAND = 16
 TABLE_BITS = 21
+#: Segments that are aligned at a time, which bounds the memory for it.
+ALIGNED = 20_000
 #: Benchmark text that one pass over the documents carries.
 BLOCK_BYTES = 4_000_000
 
@@ -58,50 +64,75 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of all ranges in a row."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _crowded(keys: np.ndarray, least: int) -> np.ndarray:
+    """Whether each key occurs ``least`` times, counted together with the next or the previous number."""
+    distinct, back, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    if not len(distinct):
+        return np.zeros(0, bool)
+    follows = np.append(distinct[1:] == distinct[:-1] + 1, False)
+    enough = counts + follows * np.append(counts[1:], 0) >= least
+    enough[1:] |= (enough & follows)[:-1]
+    return enough[back]
+
+
+def _cuts(size: int, length: int, stride: int) -> list[int]:
+    """Where segments of ``length`` start; the last one ends with the item."""
+    return [*range(0, size - length, stride), size - length]
+
+
 @dataclass
 class Index:
-    """Segments of one block of the benchmark and the q-grams they hold."""
+    """One block of the benchmark, its segments and the places of its q-grams."""
 
+    text: np.ndarray  # all items in a row
+    owner: np.ndarray  # the item's number for each byte of it
+    short: int  # so many segments are short; the long ones follow, both by their starts
     items: np.ndarray  # of each segment
-    text: np.ndarray  # segments as rows, padded with zeros
+    starts: np.ndarray
     sizes: np.ndarray
     edits: np.ndarray
     least: np.ndarray  # shared q-grams that the edit budget leaves
     codes: np.ndarray  # distinct q-grams, sorted
-    first: np.ndarray  # of each q-gram's places in segment and at, with the end
-    segment: np.ndarray
+    first: np.ndarray  # of each q-gram's places in at, with the end
     at: np.ndarray
     table: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], min_chars: int) -> Index | None:
-        segments = []
+        texts, short, long, begin = [], [], [], 0
         for item, text in rows:
             data = normal(np.frombuffer(text.strip(" \t\n\v\f\r").encode(), np.uint8))[0]
-            if len(data) < max(min_chars, GRAM):
+            size = len(data)
+            if size < max(min_chars, GRAM):
                 continue
-            last = len(data) - SEGMENT
-            cuts = [0] if last < STRIDE else sorted({*range(0, last, STRIDE), last})
-            segments += [(item, data[c:] if len(cuts) == 1 else data[c : c + SEGMENT]) for c in cuts]
-        if not segments:
+            if size > QUOTE:
+                short += [(item, begin + c, QUOTE) for c in _cuts(size, QUOTE, QUOTE_STRIDE)]
+            length = size if size < SEGMENT + STRIDE else SEGMENT
+            long += [(item, begin + c, length) for c in _cuts(size, length, STRIDE)]
+            texts.append(data)
+            begin += size
+        if not texts:
             return None
-        sizes = np.array([len(s) for _, s in segments])
-        body = np.zeros((len(segments), sizes.max()), np.uint8)
-        for row, (_, data) in zip(body, segments, strict=True):
-            row[: len(data)] = data
+        lengths = np.array([len(t) for t in texts])
+        text = np.concatenate(texts)
+        items, starts, sizes = np.array(short + long, np.int64).T
         edits = (sizes * EDIT_SHARE).astype(np.int64)
-        codes = np.concatenate([grams(s) for _, s in segments])
-        counts = sizes - GRAM + 1
-        segment = np.repeat(np.arange(len(segments)), counts)
-        at = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = _ranges(np.cumsum(lengths) - lengths, lengths - GRAM + 1)
+        codes = grams(text)[at]
         order = np.argsort(codes, kind="stable")
         distinct, first = np.unique(codes[order], return_index=True)
         table = np.zeros(1 << TABLE_BITS, bool)
         table[_slots(distinct)] = True
         return cls(
-            np.array([item for item, _ in segments]), body, sizes, edits,
+            text, np.repeat(np.arange(len(texts)), lengths), len(short), items, starts, sizes, edits,
             np.maximum(sizes - GRAM + 1 - edits * GRAM, 1),
-            distinct, np.append(first, len(codes)), segment[order], at[order], table,
+            distinct, np.append(first, len(codes)), at[order], table,
         )
 
     def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,37 +147,51 @@ class Index:
         same = self.codes[place] == codes[hits]
         hits, place = hits[same], place[same]
         counts = self.first[place + 1] - self.first[place]
-        ends = np.cumsum(counts)
-        held = np.repeat(self.first[place] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-        segment = self.segment[held]
-        diagonal = np.repeat(hits, counts) - self.at[held] + 2 * SEGMENT
+        at = self.at[_ranges(self.first[place], counts)]
+        hits = np.repeat(hits, counts)
+        # Bands twice as wide hold those of all segments of an item.
+        bands = (len(data) + len(self.text)) // BAND + 2
+        kept = _crowded(self.owner[at] * bands + (hits - at + len(self.text)) // BAND, least)
+        hits, at = hits[kept], at[kept]
+
         half = BAND // 2
         bands = len(data) // half + 64
-        key = segment * bands + diagonal // half
-        keys, found = np.unique(np.concatenate((key, key - 1)), return_counts=True)
+        keys = []
+        for low, high in ((0, self.short), (self.short, len(self.starts))):
+            starts = self.starts[low:high]
+            first = np.searchsorted(starts + self.sizes[low:high], at + GRAM)
+            counts = np.searchsorted(starts, at, "right") - first
+            segment = low + _ranges(first, counts)
+            diagonal = np.repeat(hits - at, counts) + self.starts[segment] + 2 * SEGMENT
+            key = segment * bands + diagonal // half
+            keys += [key, key - 1]
+        keys, found = np.unique(np.concatenate(keys), return_counts=True)
         enough = found >= self.least[keys // bands]
         return keys[enough] // bands, (keys[enough] % bands) * half - 2 * SEGMENT
 
     def align(self, data: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray, diagonal: np.ndarray):
-        """Edits, start and end of each segment's best place in its band, inside its document."""
-        slack = int(self.edits.max())
+        """Edits, start and end of each segment's best place in its band, inside its document; longest segments first."""
+        sizes, starts = self.sizes[segment], self.starts[segment]
+        slack = int(self.edits[segment].max())
         width = BAND + 2 * slack + 1
-        offset = np.arange(width)
-        unit = 1 << 12  # a cost of one edit; below it, the diagonal where the alignment began
+        offset = np.arange(width, dtype=np.int32)
+        unit = np.int32(1 << 12)  # a cost of one edit; below it, the diagonal where the alignment began
         cost = np.tile(offset, (len(segment), 1))
         best = np.full(len(segment), unit * unit)
         end = np.zeros(len(segment), np.int64)
-        for i in range(self.text.shape[1]):
-            place = (diagonal - slack + i)[:, None] + offset
-            inside = (place >= low[:, None]) & (place < high[:, None])
-            other = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0) != self.text[segment, i, None]
-            step = cost + unit * other
-            step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + unit)
+        for i in range(sizes[0]):
+            left = int(np.searchsorted(-sizes, -i))  # the others have ended
+            place = (diagonal[:left] - slack + i)[:, None] + offset
+            inside = (place >= low[:left, None]) & (place < high[:left, None])
+            letter = self.text[starts[:left] + i, None]
+            other = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0) != letter
+            step = cost[:left] + unit * other
+            step[:, :-1] = np.minimum(step[:, :-1], cost[:left, 1:] + unit)
             cost = np.minimum.accumulate(step - unit * offset, axis=1) + unit * offset
-            done = self.sizes[segment] == i + 1
+            done = np.flatnonzero(sizes[:left] == i + 1)
             at = cost[done].argmin(1)
             best[done] = cost[done, at]
-            end[done] = (diagonal - slack + i + 1)[done] + at
+            end[done] = diagonal[done] - slack + i + 1 + at
         return best // unit, diagonal - slack + best % unit, end
 
     def matches(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -156,24 +201,29 @@ class Index:
         segment, diagonal = self.candidates(body)
         if not len(segment):
             return []
+        order = np.argsort(-self.sizes[segment], kind="stable")
+        segment, diagonal = segment[order], diagonal[order]
         middle = np.clip(diagonal + self.sizes[segment] // 2, 0, len(body) - 1)
         rows = np.searchsorted(edges, middle, "right") - 1
-        edits, start, end = self.align(body, edges[rows], edges[rows + 1], segment, diagonal)
+        low, high = edges[rows], edges[rows + 1]
+        parts = [slice(i, i + ALIGNED) for i in range(0, len(segment), ALIGNED)]
+        aligned = [self.align(body, low[p], high[p], segment[p], diagonal[p]) for p in parts]
+        edits, start, end = map(np.concatenate, zip(*aligned, strict=True))
         good = edits <= self.edits[segment]
         places = np.append(places, len(data))
-        found: list[tuple[int, int, int, int, int]] = []
-        for row, item, a, b, cost in sorted(
+        found: list[tuple[int, int, int, int, list[int]]] = []
+        for row, item, a, b, *cost in sorted(
             zip(
                 rows[good].tolist(), self.items[segment[good]].tolist(),
-                places[np.maximum(start, edges[rows])[good]].tolist(),
-                places[np.minimum(end, edges[rows + 1])[good]].tolist(), edits[good].tolist(), strict=True,
+                places[np.maximum(start, low)[good]].tolist(), places[np.minimum(end, high)[good]].tolist(),
+                (-self.sizes[segment[good]]).tolist(), edits[good].tolist(), strict=True,
             )
         ):
             if found and found[-1][:2] == (row, item) and a <= found[-1][3]:
                 last = found.pop()
-                a, b, cost = last[2], max(b, last[3]), min(cost, last[4])
+                a, b, cost = last[2], max(b, last[3]), min(cost, last[4])  # the edits of the longest segment
             found.append((row, item, a, b, cost))
-        return found
+        return [(*passage, cost[1]) for *passage, cost in found]
 
 
 def with_matches(
@@ -187,7 +237,9 @@ def with_matches(
 ) -> DataFrame:
     """The documents with ``matches``: item, start, end (code points) and edits of each benchmark passage.
 
-    Case and the kind of white space don't count.  Items under ``min_chars``
+    Case and the kind of white space don't count.  A quote of 72 bytes of an item is
+    found wherever it begins; an item of up to 64 bytes has to be there as a whole,
+    but for its share of edits.  Items under ``min_chars``
     bytes, empty and null ones are not looked for, as they would match ordinary
     text.  A null text has no matches.  ``keep`` names the columns to return,
     by default all; a column ``matches`` of the input is replaced.

@@ -75,6 +75,27 @@ def test_benchmark_passages_are_found_and_others_are_not(spark, monkeypatch):
     assert held[3][match["start"] : match["end"]] == items[3]
 
 
+def test_quotes_are_found_wherever_they_begin():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("aeinorst ", k=n)).strip().replace("  ", " x") for n in (80, 100, 140, 150, 400)]
+    index = decontaminate.Index.of(list(enumerate(texts)), 40)
+    filler = "".join(rng.choices("bcdfghjk ", k=300))
+    for item, text in enumerate(texts):
+        quotes = [text[i : i + 72] for i in range(len(text) - 71)] + [text[: len(text) * 9 // 10]]
+        held = [f"{filler}{quote}{filler}".encode() for quote in quotes]
+        bounds = np.cumsum([0, *map(len, held)])
+        found = index.matches(np.frombuffer(b"".join(held), np.uint8), bounds)
+        assert {(row, i) for row, i, *_ in found} == {(row, item) for row in range(len(held))}
+
+
+def test_edits_close_together_are_borne():
+    rng = random.Random(9)
+    text = "".join(rng.choices("aeinorst", k=120))
+    edited = text[:52] + "xx" + text[54:58] + "xx" + text[60:64] + "xxx" + text[67:]
+    found = decontaminate.Index.of([(5, text)], 40).matches(np.frombuffer(edited.encode(), np.uint8), np.array([0, 120]))
+    assert found == [(0, 5, 0, 120, 7)]
+
+
 # The personal data and credentials below are invented for these tests.
 PRIVATE = [
     "mail a.b+c@mail.example.com, a@b.c_d@e.f and x@@y.z, @q.r; bad@host",
