@@ -258,7 +258,7 @@ def test_approx_quantiles_rank_error(spark, root):
 
 def test_held_out_accuracy_beats_majority(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    rows = jobs.run_payment_success_model(spark, root).where("split = 'test'").collect()
+    rows = jobs.run_payment_success_model(spark, root).where("split = 'test' and label is not null").collect()
     acc = sum(r.label == r.prediction for r in rows) / len(rows)
     majority = max(sum(r.label for r in rows), len(rows) - sum(r.label for r in rows)) / len(rows)
     assert acc >= majority + 0.03

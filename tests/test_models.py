@@ -1,5 +1,6 @@
 """What the models promise, on the small raw tables."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -40,6 +41,16 @@ def test_ids_do_not_depend_on_partitions(spark):
     assert one == two == {v: n for n, v in enumerate(sorted(one))}
 
 
+def test_open_payments_are_scored_too(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    labels = {"SUCCESS": 1, "REFUNDED": 1, "FAILED": 0, "CANCELLED": 0}
+    attempts = Tables(spark, root).transactions.select("_id", F.upper(F.trim("status"))).collect()
+    scored = jobs.run_payment_success_model(spark, root).collect()
+    assert Counter((r.transaction_id, r.label) for r in scored) == Counter((i, labels.get(s)) for i, s in attempts)
+    assert any(r.label is None for r in scored)
+    assert all(0 <= r.probability <= 1 for r in scored)
+
+
 def test_forecast_is_for_months_to_come(spark):
     rows = [("CHALLENGE", "USD", datetime(2024, m, 5), 100.0 * m) for m in (1, 2, 3, 4)]
     rows += [("FOLDER", "EUR", datetime(2024, 1, 5), 40.0), ("FOLDER", "EUR", datetime(2024, 5, 2), 9.0)]
