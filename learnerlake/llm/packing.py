@@ -1,10 +1,12 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
-Documents are packed in groups of tens of thousands, in the task that tokenises
-them, so no token is shuffled.  Within a group, large-item matching comes first:
-a sequence holds at most two pieces above a third of its length, so these are
-paired greedily, the largest with the largest that fits.  Smaller pieces then go
-to the tightest gap left, largest first.
+Documents are tokenised and cut into pieces once, and the pieces stored.  How many
+there are of each length is all that packing needs to know, so it is planned for
+the whole table at once from these few counts, and each piece finds its place by
+its number among those of its length.  Large-item matching comes first: a sequence
+holds at most two pieces above a third of its length, so these are paired
+greedily, the largest with the largest that fits.  Smaller pieces then go to the
+tightest gap left, largest first.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,13 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnerlake.llm import text as tx
-
-#: Tokens that a task gathers before it packs them.
-GROUP_TOKENS = 8_000_000
+from learnerlake.session import run_dir
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -37,6 +39,12 @@ PIECES = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("ids", T.BinaryType()),
 ])
+#: Pieces before they have a place: ``number`` counts those of one length in a task's part.
+_LOOSE = T.StructType(
+    [PIECES[c] for c in ("doc_id", "piece", "start", "length", "ids")]
+    + [T.StructField("part", T.IntegerType()), T.StructField("number", T.LongType())]
+)
+_PLACE = T.StructType([PIECES["sequence_id"], PIECES["offset"]])
 
 
 #: How byte-level vocabularies of this family cut a text into words.
@@ -114,56 +122,87 @@ def tokenize(tokens: Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarr
     return pool[_ranges(starts, sizes)], np.bincount(rows, sizes, minlength=len(column)).astype(np.int64)
 
 
+@dataclass
+class Plan:
+    """Places for all pieces, in runs of pieces of one length that fill like gaps of successive sequences."""
+
+    keys: np.ndarray  # length and the number of the run's first piece, rising
+    sequence: np.ndarray  # where the run begins
+    offset: np.ndarray
+    each: np.ndarray  # pieces of the run that a sequence takes
+
+    @classmethod
+    def of(cls, counts: dict[int, int], capacity: int) -> Plan:
+        """A plan for so many pieces of each length that uses few sequences."""
+        left = {n: c for n, c in counts.items() if c}
+        used = dict.fromkeys(left, 0)
+        runs: list[tuple[int, int, int, int]] = []
+        gaps: dict[int, list[tuple[int, int]]] = {}  # by room: first sequence and how many follow
+        rooms: list[int] = []
+        total = 0
+
+        def put(size: int, first: int, room: int, many: int, each: int = 1) -> int:
+            runs.append((size << 40 | used[size], first, capacity - room, each))
+            used[size] += many * each
+            left[size] -= many * each
+            return room - size * each
+
+        def leave(room: int, first: int, many: int) -> None:
+            if room and many:
+                if room not in gaps:
+                    gaps[room] = []
+                    insort(rooms, room)
+                gaps[room].append((first, many))
+
+        large = sorted(n for n in left if 3 * n > capacity)
+        for size in reversed(large):
+            while left[size]:
+                fits = (n for n in reversed(large) if n <= min(size, capacity - size) and left[n] > (n == size))
+                other = next(fits, None)
+                many = left[size] if other is None else left[size] // 2 if other == size else min(left[size], left[other])
+                room = put(size, total, capacity, many)
+                if other is not None:
+                    room = put(other, total, room, many)
+                leave(room, total, many)
+                total += many
+        for size in sorted((n for n in left if 3 * n <= capacity), reverse=True):
+            while left[size]:
+                at = bisect_left(rooms, size)
+                if at == len(rooms):
+                    room, first, there = capacity, total, -(-left[size] // (capacity // size))
+                    total += there
+                else:
+                    room = rooms[at]
+                    first, there = gaps[room].pop()
+                    if not gaps[room]:
+                        del gaps[room], rooms[at]
+                each = min(room // size, left[size])
+                many = min(there, left[size] // each)
+                leave(put(size, first, room, many, each), first, many)
+                leave(room, first + many, there - many)
+        return cls(*np.array(sorted(runs), np.int64).reshape(-1, 4).T)
+
+    def places(self, lengths: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence and offset of pieces, given each one's number among those of its length."""
+        keys = lengths.astype(np.int64) << 40 | numbers
+        run = np.searchsorted(self.keys, keys, "right") - 1
+        sequence, place = np.divmod(keys - self.keys[run], self.each[run])
+        return self.sequence[run] + sequence, self.offset[run] + place * lengths
+
+
+def numbered(lengths: np.ndarray) -> np.ndarray:
+    """The number of each piece among those of its length."""
+    order = np.argsort(lengths, kind="stable")
+    counts = np.unique(lengths, return_counts=True)[1]
+    numbers = np.empty(len(lengths), np.int64)
+    numbers[order] = _ranges(np.zeros(len(counts), np.int64), counts)
+    return numbers
+
+
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence of each piece and its place there, using few sequences."""
-    sequence = np.full(len(lengths), -1, np.int64)
-    offset = np.zeros(len(lengths), np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    large = order[3 * lengths[order] > capacity]
-    small = order[len(large) :]
-    gaps: dict[int, list[int]] = {}
-    count, low = 0, len(large)
-    by_size = -lengths[large]  # rising
-    free = np.arange(len(large) + 1)  # the next piece that is not yet placed, with path halving
-
-    def next_free(i: int) -> int:
-        while free[i] != i:
-            free[i] = free[free[i]]
-            i = free[i]
-        return int(i)
-
-    for i in range(low):
-        if free[i] != i:
-            continue
-        free[i] = i + 1
-        sequence[large[i]] = count
-        room = capacity - int(lengths[large[i]])
-        j = next_free(max(i + 1, int(np.searchsorted(by_size, -room))))
-        if j < low:
-            free[j] = j + 1
-            sequence[large[j]], offset[large[j]] = count, capacity - room
-            room -= int(lengths[large[j]])
-        if room:
-            gaps.setdefault(room, []).append(count)
-        count += 1
-    sizes = sorted(gaps)
-    for i in small.tolist():
-        need = int(lengths[i])
-        at = bisect_left(sizes, need)
-        if at == len(sizes):
-            room, home, count = capacity, count, count + 1
-        else:
-            room = sizes[at]
-            home = gaps[room].pop()
-            if not gaps[room]:
-                del gaps[room], sizes[at]
-        sequence[i], offset[i] = home, capacity - room
-        if room := room - need:
-            if room not in gaps:
-                gaps[room] = []
-                insort(sizes, room)
-            gaps[room].append(home)
-    return sequence, offset
+    counts = dict(enumerate(np.bincount(lengths).tolist()))
+    return Plan.of(counts, capacity).places(lengths, numbered(lengths))
 
 
 def cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -190,43 +229,52 @@ def pack_documents(
     One longer than ``capacity`` is cut.  ``ids`` holds little-endian unsigned
     32-bit numbers.  ``tokenizer`` is a file of ranked byte-level tokens, by default
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names; every
-    executor needs it at that path.  Sequence ids are unique but not gapless.
-    Repeated rows are packed as often as they occur.
+    executor needs it at that path.  Sequences are numbered from 0 without gaps.
+    Repeated rows are packed as often as they occur.  The pieces are stored in the
+    shared folder before they get their places.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    def placed(rows: list[tuple[pa.Array, np.ndarray, np.ndarray]], base: int) -> tuple[pa.RecordBatch, int]:
-        names = pa.concat_arrays([r[0] for r in rows])
-        ids, sizes = (np.concatenate([r[k] for r in rows]) for k in (1, 2))
-        row, piece, start, length = cut(sizes, capacity)
-        sequence, offset = pack(length, capacity)
-        bounds = np.append(0, np.cumsum(length * 4)).astype(np.int64)
-        body = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(length), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]
-        )
-        columns = [names.take(pa.array(row)), piece.astype(np.int32), start, length, base + sequence, offset]
-        columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
-        return pa.RecordBatch.from_arrays([*columns, body.cast(pa.binary())], PIECES.names), int(sequence.max()) + 1
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, rows, held = vocabulary(path), [], 0
-        base = TaskContext.get().partitionId() << 40
+    def loose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, seen = vocabulary(path), np.zeros(capacity + 1, np.int64)
+        part = TaskContext.get().partitionId()
         for batch in batches:
             bounds = tx.text_bytes(batch.column(1))[1]
             for a, b in tx.chunks(bounds, 16 * tx.CHUNK_BYTES):
                 ids, sizes = tokenize(tokens, batch.column(1).slice(a, b - a))
                 sizes = sizes + 1
-                closed = np.full(sizes.sum(), end_id, np.uint32)
+                closed = np.full(sizes.sum(), end_id, "<u4")
                 keep = np.ones(len(closed), bool)
                 keep[np.cumsum(sizes) - 1] = False
                 closed[keep] = ids
-                rows.append((batch.column(0).slice(a, b - a).cast(pa.int64()), closed, sizes))
-                held += len(closed)
-                if held >= GROUP_TOKENS:
-                    found, used = placed(rows, base)
-                    yield found
-                    rows, held, base = [], 0, base + used
-        if rows:
-            yield placed(rows, base)[0]
-
-    return docs.select(doc_id, text).mapInArrow(fill, PIECES)
+                row, piece, start, length = cut(sizes, capacity)
+                ends = np.append(0, np.cumsum(length * 4)).astype(np.int64)
+                body = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(closed)]
+                )
+                names = batch.column(0).slice(a, b - a).cast(pa.int64()).take(pa.array(row))
+                number = seen[length] + numbered(length)
+                seen += np.bincount(length, minlength=capacity + 1)
+                numbers = [pa.array(np.full(len(length), part, np.int32)), pa.array(number)]
+                columns = [names, *map(pa.array, (piece.astype(np.int32), start, length)), body.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays([*columns, *numbers], _LOOSE.names)
+
+    spark = docs.sparkSession
+    folder = run_dir(spark, "packing")
+    docs.select(doc_id, text).mapInArrow(loose, _LOOSE).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    pieces.groupBy("part", "length").count().write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    plan = Plan.of(dict(counts.groupBy("length").agg(F.sum("count")).collect()), capacity)  # a row for each length
+
+    @F.arrow_udf(_PLACE)
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        found = plan.places(length.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays([pa.array(f) for f in found], _PLACE.names)
+
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # Small beside the pieces, whose ids would have to be shuffled otherwise.
+    found = pieces.join(F.broadcast(firsts), ["part", "length"])
+    found = found.withColumn("place", place("length", F.col("first") + F.col("number")))
+    return found.select("doc_id", "piece", "start", "length", "place.sequence_id", "place.offset", "ids")

@@ -50,6 +50,13 @@ def test_packing_needs_few_sequences():
     assert sequence.max() + 1 <= 1.01 * lengths.sum() / 1024
 
 
+def test_documents_of_different_partitions_share_sequences(spark):
+    words = lambda n: spark.range(0, 40, numPartitions=1).selectExpr("id", f"'the{' the' * (n - 1)}' AS text")
+    pieces = packing.pack_documents(words(5).unionAll(words(3)), capacity=10, doc_id="id").collect()
+    assert sorted(p["length"] for p in pieces) == [4] * 40 + [6] * 40
+    assert {p["sequence_id"] for p in pieces} == set(range(40))
+
+
 def test_benchmark_passages_are_found_and_others_are_not(spark, monkeypatch):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeinorst", k=rng.randint(2, 8)))
