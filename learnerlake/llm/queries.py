@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnerlake.llm import decontaminate, lines, packing, passages, private, quality, shards, simhash, suffixes, urls
+from learnerlake.llm import (
+    decontaminate, lines, neighbours, packing, passages, phrases, private, quality, shards, simhash, suffixes, urls,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +110,13 @@ def run_sharding(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def run_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, within its label."""
+    return neighbours.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), least=0.93)
+
+
+def run_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language."""
+    return phrases.mine_phrases(spark.read.parquet(f"{root}/documents.parquet"), top=2000, min_count=100)
