@@ -4,11 +4,11 @@ A phrase scores ``1000 * a * n / (l * r)`` at its weakest cut: ``a``, ``l`` and
 ``r`` count the phrase and the parts before and after the cut, ``n`` all words.
 As no phrase is more frequent than a part of it, every phrase that begins or ends
 with a word seen ``f`` times scores at most ``1000 * n / f``.  So phrases grow
-from the rarest words on: the few most frequent words of a language wait in the
-frontier until the scores found so far can no longer rule them out.
+from the rarest words on: more frequent words of a language wait in the frontier
+until they can still matter beside the scores found so far, most often never.
 
 Words and word pairs that are too rare to be part of a result are passed over by
-means of two bitmaps of fixed size.  Their false hits cost time, never a result.
+means of bitmaps of fixed size.  Their false hits cost time, never a result.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from learnerlake.session import run_dir
 COUNT_BYTES = 12_000_000
 #: Size of a bitmap, as a power of two of its bits (4 MB).
 BITMAP = 25
-#: Words more frequent than one in so many start in the frontier; a language has fewer of them than this.
-FRONTIER = 100
+#: Phrases grow first from words at most so many times as frequent as a phrase must be.
+FIRST_WORDS = 10
 
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
@@ -152,25 +152,20 @@ def pairs_in(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_phrases(
-    langs: list[str], words: Words, pairs: np.ndarray, waiting: np.ndarray, done: np.ndarray | None, longest: int
+    langs: list[str], words: Words, pairs: np.ndarray, live: np.ndarray, known: np.ndarray, longest: int
 ) -> Iterator[pa.RecordBatch]:
-    """Phrases of frequent pairs that don't both begin and end with a ``waiting`` word.
+    """Phrases of frequent pairs that begin or end with a ``live`` word, but not with a ``known`` one.
 
-    Those that did not so with the words ``done`` either are known already.  With
-    each count go the least and greatest key of the words before and after; they
-    are equal only if it is always the same word.
+    With each count go the least and greatest key of the words before and after;
+    they are equal only if it is always the same word.
     """
-    hot = np.isin(words.key, waiting)
-    known = None if done is None else ~np.isin(words.key, done)
     key, piece = words.key.view(np.int64), np.concatenate(([-1], words.piece, [-1]))
     good = pairs
     for width in range(2, longest + 1):
         if width > 2:
             good = good[:-1] & pairs[width - 2 :]
         ends = slice(width - 1, None)
-        wanted = good & ~(hot[: len(good)] & hot[ends])
-        if known is not None:
-            wanted &= ~(known[: len(good)] | known[ends])
+        wanted = good & (live[: len(good)] | live[ends]) & ~(known[: len(good)] | known[ends])
         at = np.flatnonzero(wanted)
         if not len(at):
             continue
@@ -243,7 +238,7 @@ def mine_phrases(
 
     words = mapped(docs, count_words, "lang string, phrase string, n long, key long")
     words = stored(words.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")), "words")
-    totals = stored(words.groupBy("lang").agg(F.sum("n").cast("long").alias("n")), "totals")
+    totals = stored(words.groupBy("lang").agg(F.sum("n").cast("long").alias("n"), F.max("n").alias("most")), "totals")
     frequent = words.where(F.col("n") >= min_count)
     word_bits = spark.sparkContext.broadcast(bitmap_of(frequent))
 
@@ -256,19 +251,18 @@ def mine_phrases(
     pair_bits = spark.sparkContext.broadcast(bitmap_of(pairs.where(F.col("n") >= min_count)))
 
     known = frequent.select("lang", "phrase", "n", F.lit(1).alias("size"), F.lit(False).alias("inner"))
-    # Words above a language's limit wait; there are fewer than FRONTIER of them in each.
-    limits = {r["lang"]: r["n"] // FRONTIER for r in totals.collect()}
-    done, step = None, 0
+    # Words above a language's limit wait in the frontier.
+    whole = {r["lang"]: r for r in totals.collect()}
+    limits, earlier, step = dict.fromkeys(whole, FIRST_WORDS * min_count), None, 0
     while True:
         limit = spark.createDataFrame(list(limits.items()), "lang string, most long")
-        hot = frequent.join(limit, "lang").where("n > most").select("lang", "key").collect()
-        waiting = np.array([r["key"] for r in hot], np.int64).view(np.uint64)
-        earlier = done
+        live = spark.sparkContext.broadcast(bitmap_of(frequent.join(limit, "lang").where("n <= most")))
 
-        def grow(langs: list[str], found: Words, waiting=waiting, earlier=earlier) -> Iterator[pa.RecordBatch]:
+        def grow(langs: list[str], found: Words, live=live, earlier=earlier) -> Iterator[pa.RecordBatch]:
             good, keys = pairs_in(found, word_bits.value)
             good[good] = held(pair_bits.value, keys[good])
-            yield from count_phrases(langs, found, good, waiting, earlier, longest)
+            known = held(earlier.value, found.key) if earlier else np.zeros(len(found.key), bool)
+            yield from count_phrases(langs, found, good, held(live.value, found.key), known, longest)
 
         sides = "before0 long, before1 long, after0 long, after1 long"
         grown = mapped(docs, grow, f"lang string, phrase string, n long, {sides}").groupBy("lang", "phrase").agg(
@@ -286,14 +280,12 @@ def mine_phrases(
         )
         best = stored(ranked.where(F.col("rank") <= top), f"best-{step}")
         last = {r["lang"]: r["score"] for r in best.where(F.col("rank") == top).select("lang", "score").collect()}
-        whole = {r["lang"]: r["n"] for r in totals.collect()}
-        open_langs = {r["lang"] for r in hot}
-        wider = {
+        wider = {}
+        for name, total in whole.items():
             # A word seen f times can still matter if 1000 * n / f reaches the last score.
-            k: max(limits[k], 1000 * whole[k] // max(last[k], 1)) if k in last else whole[k]
-            for k in open_langs
-            if k not in last or 1000 * whole[k] // (limits[k] + 1) >= last[k]
-        }
+            reach = 1000 * total["n"] // max(last[name], 1) if name in last else total["most"]
+            if limits[name] < min(reach, total["most"]):
+                wider[name] = reach
         if not wider:
             return best
-        limits, done, step = limits | wider, waiting, step + 1
+        limits, earlier, step = limits | wider, live, step + 1

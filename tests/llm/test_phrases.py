@@ -58,10 +58,10 @@ def sample_rows():
     return rows + [("en", t) for t in odd] + [("", "only one")]
 
 
-@pytest.mark.parametrize(("top", "frontier"), [(2000, 100), (12, 30), (3, 1000)])
-def test_mined_phrases(spark, monkeypatch, top, frontier):
+@pytest.mark.parametrize(("top", "first_words"), [(2000, 10), (12, 3), (3, 1)])
+def test_mined_phrases(spark, monkeypatch, top, first_words):
     rows = sample_rows()
-    monkeypatch.setattr(phrases, "FRONTIER", frontier)
+    monkeypatch.setattr(phrases, "FIRST_WORDS", first_words)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n long").repartition(4)
     found = phrases.mine_phrases(docs, top=top, min_count=20, longest=5)
     expected = brute_force(rows, top, 20, 5)
