@@ -88,7 +88,8 @@ def test_stopped_snapshot_is_invisible(spark, scratch):
     # A write stopped before its commit leaves a whole or a partial folder behind.
     commits = table.spark.read.parquet(os.path.join(scratch, "t", "commits"))
     assert commits.count() == 1
-    spark.createDataFrame([(7,)], "x int").write.parquet(os.path.join(scratch, "t", "snapshots", "1-stopped"))
+    left = os.path.join(scratch, "t", "data", "__place=b", "__part=0")
+    spark.createDataFrame([(7, None)], "x int, __mark boolean").write.parquet(left)
     os.makedirs(os.path.join(scratch, "t", "commits", "_temporary", "0"))
     assert table.latest_snapshot() == 0
     assert [r.x for r in table.current().collect()] == [1]
@@ -96,7 +97,34 @@ def test_stopped_snapshot_is_invisible(spark, scratch):
     table.apply_batch("b", lambda rows: rows.selectExpr("x + 1 as x"))
     table.apply_batch("b", lambda rows: rows.selectExpr("x + 1 as x"))
     assert [r.x for r in table.current().collect()] == [2]
-    assert table.merged_batches() == {"b"}
+    assert table.has_merged("b") and not table.has_merged("a")
+
+
+def test_replacing_parts_leaves_the_others_unwritten(spark, scratch):
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), key="k", parts=5)
+    rows = spark.range(100).selectExpr("id AS k", "id % 7 AS v").unionByName(
+        spark.createDataFrame([(None, 1), (None, 1)], "k long, v long")
+    )
+    table.replace(rows)
+    files = lambda: {f for d, _, names in os.walk(os.path.join(scratch, "t", "data")) for f in names if f.endswith(".parquet")}
+    before = files()
+    assert table.current().count() == 102
+    parts = {r[0] for r in rows.where("k < 3 OR k IS NULL").select(table.part_of(F.col("k"))).collect()}
+    assert 0 < len(parts) < 5
+    # No row is left in one of the parts, and rows of other parts are not taken.
+    only = min(parts)
+    new = rows.where(table.part_of(F.col("k")) != only).withColumn("v", F.lit(-1).cast("long"))
+    table.replace(new, "batch", parts)
+    assert before <= files()
+    want = rows.where(table.part_of(F.col("k")) != only).select(
+        "k", F.when(table.part_of(F.col("k")).isin(parts), -1).otherwise(F.col("v"))
+    )
+    assert sorted(map(repr, map(tuple, table.current().collect()))) == sorted(map(repr, map(tuple, want.collect())))
+    assert table.current(parts).where("v >= 0").count() == 0
+    table.clear_older_copies()
+    assert table.current().count() == want.count()
+    held = spark.read.parquet(os.path.join(scratch, "t", "data")).where("__mark IS NULL")
+    assert held.count() == want.count()
 
 
 def _land(spark, df, folder, parts):
