@@ -272,7 +272,17 @@ def run_challenge_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Build the price history as a snapshot table later exports extend."""
     t = Tables(spark, root)
     table = SnapshotTable(spark, os.path.join(run_dir(spark, "challenge_price_history"), "history"))
-    return history.extend_price_history(table, t.challenges, batch_id="initial")
+    return history.extend_price_history(table, t.challenges, t.source.path("challenge"))
+
+
+def run_challenge_price_history_extend(spark: SparkSession, root: str) -> DataFrame:
+    """Build the price history from the first catalogue export and extend it with the second."""
+    t = Tables(spark, root)
+    table = SnapshotTable(spark, os.path.join(run_dir(spark, "challenge_price_history_extend"), "history"))
+    before = history.extend_price_history(table, t.challenges, t.source.path("challenge"))
+    second = staging.stage_challenge(t.raw("challenge_second_export"))
+    after = history.extend_price_history(table, second, t.source.path("challenge_second_export"))
+    return history.price_history_changes(before, after)
 
 
 def run_transaction_price_asof(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,14 @@ def extend_price_history(table: SnapshotTable, challenges: DataFrame, batch_id:
     return table.apply_batch(batch_id, change)
 
 
+def price_history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The extended history with what the earlier one said of each range."""
+    old = before.select("_id", "valid_from", F.col("valid_to").alias("earlier_valid_to"), F.lit(True).alias("was_stored"))
+    return after.join(old, ["_id", "valid_from"], "left").select(
+        *HISTORY_COLUMNS, F.coalesce("was_stored", F.lit(False)).alias("was_stored"), "earlier_valid_to"
+    )
+
+
 def transaction_price_asof(txn: DataFrame, history: DataFrame) -> DataFrame:
     """Attach to each challenge payment the price version in force when paid.
 

@@ -66,6 +66,8 @@ EXPECTED_COLUMNS: dict[str, dict[str, bool]] = {
             for c in staging.EVENT_COLUMNS
             if c not in ("start_time", "end_time") and not c.startswith(("paymentmethod_", "countryprice_"))
             and c not in ("isactive", "suggestedamount", "minamount")
+            # Staging fills these in where they are absent, but no job reads them.
+            and c not in ("communityobjectid", "createdat", "updatedat")
         },
     },
     "event_attendees": {"amount": False, "quantity": False},

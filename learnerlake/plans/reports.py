@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnerlake.functions.metrics import classify, count_where, flag_equals
 from learnerlake.functions.parse import date_label, days_between, parse_amount
 from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup, union_by_name
+from learnerlake.operators.snapshots import SnapshotTable
 
 REPORT_PARTICIPANT_COLUMNS = [
     "learnerobjectid", "challenge_id", "challenge_title", "currency", "minamount",
@@ -155,6 +158,47 @@ def report_transaction_details(
     )
 
 
+# Staged table -> purchase type of the products in it.
+PRODUCT_TABLES = {"challenge": "CHALLENGE", "folder": "FOLDER"}
+
+
+def extend_transaction_report(
+    report: SnapshotTable, staged: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame], batch_id: str
+) -> DataFrame:
+    """Fold a batch of payments, challenges and folders into the stored payment report.
+
+    ``staged`` holds the whole staging tables, the batch included, and ``arrived``
+    the batch's own rows.  ``report`` is split by ``learnerobjectid``.  A learner is
+    affected by own new payments and by new versions of products paid for.  Only
+    their rows are worked out again, and only the parts of the table that hold them
+    are written, all in one step.  The same batch again changes nothing.
+    """
+    if report.has_merged(batch_id):
+        return report.current()
+    paid = staged["raw_transaction"].where(F.col("purchasetype").isin(list(PRODUCT_TABLES.values())))
+    products = union_by_name([
+        arrived[name].select(F.lit(kind).alias("purchasetype"), F.col("_id").alias("entityobjectid"))
+        for name, kind in PRODUCT_TABLES.items()
+    ]).distinct()
+    affected = (
+        arrived["raw_transaction"]
+        .where(F.col("purchasetype").isin(list(PRODUCT_TABLES.values())))
+        .select("learnerobjectid")
+        .unionByName(paid.join(products, ["purchasetype", "entityobjectid"], "left_semi").select("learnerobjectid"))
+        .distinct()
+        .select(F.col("learnerobjectid").alias("__learner"))
+    )
+    parts = [r[0] for r in affected.select(report.part_of(F.col("__learner"))).distinct().collect()]
+
+    def of_affected(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(affected, rows["learnerobjectid"].eqNullSafe(affected["__learner"]), how)
+
+    new = report_transaction_details(of_affected(paid, "left_semi"), staged["challenge"], staged["folder"])
+    if parts and (old := report.current(parts)) is not None:
+        new = new.unionByName(of_affected(old, "left_anti"))
+    return report.replace(new, batch_id, parts)
+
+
 def run_report_challenge_participants(spark, root: str) -> DataFrame:
     """Build and overwrite the report table ``report_challenge_participants``."""
     from learnerlake.plans.tables import Tables

@@ -14,6 +14,7 @@ from learnerlake.functions.metrics import (
 from learnerlake.functions.parse import calendar_parts
 from learnerlake.operators.conform import sort_rows
 from learnerlake.operators.enrich import matching_rows, share_of_total
+from learnerlake.sources.store import Store
 
 
 def learner_transaction_summary(transactions: DataFrame) -> DataFrame:
@@ -140,6 +141,82 @@ def member_insights(summary: DataFrame, free_actions: DataFrame) -> DataFrame:
     )
 
 
+# The views as Spark SQL over the staging tables named in braces, for stores to keep.
+VIEW_QUERIES = {
+    "learner_transaction_summary": """
+        SELECT learnerobjectid, purchasetype AS product_type,
+               count(*) AS total_transactions,
+               count_if(amount_paid > 0) AS paid_transactions,
+               count_if(amount_paid = 0 OR amount_paid IS NULL) AS unpaid_transactions,
+               sum(amount_paid) AS total_amount_spent,
+               sort_array(collect_set(status)) AS transaction_statuses,
+               min(transactioncreatedat) AS first_transaction,
+               max(transactioncreatedat) AS last_transaction
+        FROM {raw_transaction}
+        GROUP BY learnerobjectid, purchasetype""",
+    "learner_free_product_actions": """
+        SELECT p.learnerobjectid,
+               count(DISTINCT p.programobjectid) AS free_challenges_joined,
+               sort_array(collect_set(c.title)) AS challenge_titles,
+               min(p.joined_date) AS first_joined_date,
+               max(p.joined_date) AS last_joined_date
+        FROM {challenge_participants} p JOIN {challenge} c ON p.programobjectid = c._id
+        WHERE c.minamount = 0
+        GROUP BY p.learnerobjectid""",
+    "product_type_contribution_monthly": """
+        SELECT year(transactioncreatedat) AS year, month(transactioncreatedat) AS month,
+               purchasetype AS product_type,
+               count(*) AS total_product_actions,
+               count_if(amount_paid > 0) AS paid_product_actions,
+               count_if(amount_paid = 0 OR amount_paid IS NULL) AS free_product_actions,
+               round(count_if(amount_paid > 0) / count(*) * 100, 2) AS paid_percentage,
+               round(count_if(amount_paid = 0 OR amount_paid IS NULL) / count(*) * 100, 2) AS free_percentage
+        FROM {raw_transaction}
+        GROUP BY 1, 2, 3
+        ORDER BY 1, 2, 3""",
+    "product_contribution_summary": """
+        SELECT *, try_divide(CAST(total_revenue AS double), CAST(sum(total_revenue) OVER () AS double)) * 100
+                  AS revenue_percent
+        FROM (
+            SELECT year(transactioncreatedat) AS year, month(transactioncreatedat) AS month,
+                   purchasetype AS product_type,
+                   count(*) AS total_transactions,
+                   count_if(amount_paid > 0) AS paid_count,
+                   count_if(amount_paid = 0) AS free_count,
+                   sum(amount_paid) AS total_revenue
+            FROM {raw_transaction}
+            GROUP BY 1, 2, 3
+        )""",
+    "member_insights": """
+        WITH paid AS (
+            SELECT learnerobjectid,
+                   sum(total_transactions) AS total_transactions,
+                   sum(paid_transactions) AS paid_transactions,
+                   sum(total_amount_spent) AS total_amount_spent,
+                   sort_array(collect_set(product_type)) AS product_types,
+                   min(first_transaction) AS first_transaction
+            FROM {learner_transaction_summary}
+            GROUP BY learnerobjectid
+        )
+        SELECT coalesce(p.learnerobjectid, f.learnerobjectid) AS learnerobjectid,
+               coalesce(p.total_transactions, 0) AS total_transactions,
+               coalesce(p.paid_transactions, 0) AS paid_transactions,
+               CAST(p.total_amount_spent AS decimal(28,4)) AS total_amount_spent,
+               coalesce(p.product_types, CAST(array() AS array<string>)) AS product_types,
+               p.first_transaction,
+               coalesce(f.free_challenges_joined, 0) AS free_challenges_joined,
+               f.first_joined_date AS first_free_join
+        FROM paid p FULL OUTER JOIN {learner_free_product_actions} f
+          ON p.learnerobjectid <=> f.learnerobjectid""",
+}
+
+
+def publish_dashboard_views(store: Store) -> None:
+    """Publish the dashboard views in the store, where any later session finds them by name."""
+    for name, query in VIEW_QUERIES.items():
+        store.publish_view(name, query)
+
+
 def _tables(spark, root):
     from learnerlake.plans.tables import Tables
 

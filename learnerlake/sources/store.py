@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,31 @@ class Store:
         writer.save(self.path(layer, name))
         return self.read_table(layer, name)
 
+    def has_table(self, layer: str, name: str) -> bool:
+        try:
+            self.read_table(layer, name)
+        except AnalysisException:
+            return False
+        return True
+
+    def publish_view(self, name: str, query: str) -> None:
+        """Keep a query under a name, for this and later sessions; publishing again replaces it.
+
+        The query is Spark SQL that names staging tables, or other views of the
+        store, in braces: ``SELECT count(*) FROM {raw_transaction}``.
+        """
+        view = self.spark.createDataFrame([(name, query)], "name string, query string").coalesce(1)
+        view.write.mode("overwrite").json(self.path("view", name))
+
+    def read_view(self, name: str) -> DataFrame:
+        """The rows that a published view has now: it reads the tables as they are."""
+        query = self.spark.read.schema("name string, query string").json(self.path("view", name)).first()["query"]
+        inputs = {part for _, part, _, _ in Formatter().parse(query) if part}
+        return self.spark.sql(query, **{i: self._input(i) for i in inputs})
+
+    def _input(self, name: str) -> DataFrame:
+        return self.read_table("staging", name) if self.has_table("staging", name) else self.read_view(name)
+
 
 @dataclass(frozen=True)
 class RawSource:
