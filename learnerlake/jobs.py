@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnerlake.operators.snapshots import SnapshotTable
-from learnerlake.plans import catalog, challenges, history, learners, quality, revenue, staging
+from learnerlake.plans import accounts, catalog, challenges, history, learners, quality, revenue, staging
 from learnerlake.plans.tables import Tables
 from learnerlake.session import run_dir
 from learnerlake.sources.store import Store
@@ -92,9 +92,36 @@ def run_approx_heavy_entities(spark: SparkSession, root: str) -> DataFrame:
     return revenue.approx_heavy_entities(Tables(spark, root).raw("raw_transaction"))
 
 
+def run_closed_month_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.closed_month_adjustments(Tables(spark, root).transactions)
+
+
+def run_revenue_in_usd_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.revenue_in_usd_monthly(Tables(spark, root).transactions)
+
+
+def run_community_payout_statements(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.community_payout_statements(Tables(spark, root).transactions)
+
+
+def run_revenue_by_first_product(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.revenue_by_first_product(
+        t.transactions, t.raw("challenge_participants"), t.raw("event_attendees"), t.raw("folder_access")
+    )
+
+
 # Learners ----------------------------------------------------------------
 
 
+def run_failed_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return learners.failed_payment_recovery(Tables(spark, root).transactions)
+
+
+def run_subscriber_movement_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return learners.subscriber_movement_monthly(Tables(spark, root).transactions)
+
+
 def run_monthly_active_learners(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return learners.monthly_active_learners(

@@ -254,3 +254,72 @@ def duplicate_payment_detection(txn: DataFrame, window_seconds: int = 600) -> Da
         .cast("bigint")
         .alias("seconds_apart")
     )
+
+
+def failed_payment_recovery(txn: DataFrame) -> DataFrame:
+    """Runs of failed payments by a learner for a product, and the success that ended each.
+
+    A payment counts with the status of its latest version.  The next success is first
+    looked for on the same day and then on later ones, so no task gets all payments of a
+    learner who pays very often.
+    """
+    rows = txn.select("_id", "learnerobjectid", "entityobjectid", "transactioncreatedat", "status", "updatedat").distinct()
+    newest = rows.groupBy("_id").agg(F.max("updatedat").alias("newest"))
+    rows = rows.join(newest, "_id").where(F.col("updatedat").eqNullSafe(F.col("newest")))
+    pair = ["learnerobjectid", "entityobjectid"]
+    rows = rows.where(F.col("status").isin("Failed", SUCCESS)).dropna(subset=[*pair, "transactioncreatedat"]).select(
+        "_id", *pair, F.col("transactioncreatedat").alias("at"), F.to_date("transactioncreatedat").alias("day"),
+        F.when(F.col("status") == SUCCESS, F.col("transactioncreatedat")).alias("success"),
+    )
+    later_days = Window.partitionBy(*pair).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = rows.groupBy(*pair, "day").agg(F.min("success").alias("first"))
+    days = days.select(*pair, "day", F.min("first").over(later_days).alias("next_day"))
+    same_day = Window.partitionBy(*pair, "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    failed = rows.withColumn("next", F.min("success").over(same_day)).where("success IS NULL")
+    failed = failed.join(days, [*pair, "day"]).withColumn("recovered_at", F.coalesce("next", "next_day"))
+    runs = failed.groupBy(*pair, "recovered_at").agg(
+        F.min("at").alias("first_failed_at"), F.max("at").alias("last_failed_at"), F.count_distinct("_id").alias("failures")
+    )
+    micros = F.unix_micros("recovered_at") - F.unix_micros("first_failed_at")
+    return runs.select(
+        *pair, "first_failed_at", "last_failed_at", "failures", "recovered_at",
+        F.floor(micros / 1_000_000).cast("bigint").alias("recovery_seconds"),
+    )
+
+
+def subscriber_movement_monthly(txn: DataFrame) -> DataFrame:
+    """New, retained, returned and lost subscribers of each community per month.
+
+    A learner's active months are compared with the months beside them.  A month that
+    only lost subscribers has a row too; the last month with payments loses none.
+    """
+    rows = txn.where((F.col("purchasetype") == "SUBSCRIPTION") & (F.col("status") == SUCCESS)).dropna(
+        subset=["learnerobjectid", "entityobjectid", "transactioncreatedat"]
+    )
+    at = F.col("transactioncreatedat")
+    active = rows.select("entityobjectid", "learnerobjectid", (F.year(at) * 12 + F.month(at) - 1).alias("m")).distinct()
+    months = Window.partitionBy("entityobjectid", "learnerobjectid").orderBy("m")
+    active = active.withColumns({"before": F.lag("m").over(months), "after": F.lead("m").over(months)})
+    here = F.struct(
+        F.col("m"), F.lit(1).alias("active"),
+        F.col("before").isNull().cast("int").alias("new"),
+        F.coalesce(F.col("before") == F.col("m") - 1, F.lit(False)).cast("int").alias("retained"),
+        F.coalesce(F.col("before") < F.col("m") - 1, F.lit(False)).cast("int").alias("returned"),
+        F.lit(0).alias("lost"),
+    )
+    zero = F.lit(0)
+    gone = F.struct(
+        (F.col("m") + 1).alias("m"), zero.alias("active"), zero.alias("new"), zero.alias("retained"),
+        zero.alias("returned"), F.lit(1).alias("lost"),
+    )
+    leaves = F.col("after").isNull() | (F.col("after") > F.col("m") + 1)
+    moves = active.select("entityobjectid", F.inline(F.when(leaves, F.array(here, gone)).otherwise(F.array(here))))
+    counts = moves.groupBy("entityobjectid", "m").agg(
+        F.sum("active").alias("active"), F.sum("new").alias("new_subscribers"), F.sum("retained").alias("retained"),
+        F.sum("returned").alias("returned"), F.sum("lost").alias("lost"),
+    )
+    last = active.agg(F.max("m").alias("last"))
+    label = F.date_format(F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return counts.join(last, counts["m"] <= last["last"]).select(
+        "entityobjectid", label.alias("month"), "active", "new_subscribers", "retained", "returned", "lost"
+    )

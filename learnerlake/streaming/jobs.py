@@ -12,7 +12,7 @@ has landed and stops; drop it to run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -194,6 +194,50 @@ def hourly_revenue_watermark_stream(
     return spark.read.parquet(table)
 
 
+def late_payment_counts_stream(
+    spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+) -> DataFrame:
+    """Successful payments per day of arrival and hour, with the latest time in each; kept current.
+
+    A payment dated after the day it arrived is left out.  ``accepted_and_dropped``
+    tells from these tallies what a lateness rule would drop, in whatever order the
+    files came and however they fell into micro-batches.
+    """
+    staged = stage_raw_transaction(source).where(F.col("status") == "Success")
+    arrived = staged.select(F.to_date("createdat").alias("day"), F.col("transactioncreatedat").alias("at"))
+    tallies = arrived.where(F.to_date("at") <= F.col("day")).groupBy(
+        "day", F.date_trunc("hour", "at").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("payments"), F.max("at").alias("latest"))
+    table = SnapshotTable(spark, table_path)
+    writer = (
+        tallies.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(
+            _publish_each_batch(table, lambda current, batch: replace_by_key(current, batch, ["day", "hour"]))
+        )
+    )
+    _finish(writer, available_now)
+    return table.current()
+
+
+def accepted_and_dropped(tallies: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """(hour, accepted, dropped): payments in time, and those whose hour had closed when they arrived.
+
+    An hour is closed on a day if it ended ``lateness`` or more before the latest payment
+    of all earlier days.
+    """
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    days = tallies.groupBy("day").agg(F.max("latest").alias("latest")).select(
+        "day", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("watermark")
+    )
+    closed = F.coalesce(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
+    zero = F.lit(0).cast("bigint")
+    return tallies.join(days, "day").groupBy("hour").agg(
+        F.sum(F.when(closed, zero).otherwise(F.col("payments"))).alias("accepted"),
+        F.sum(F.when(closed, F.col("payments")).otherwise(zero)).alias("dropped"),
+    )
+
+
 def enrolment_upsert_stream(
     spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:

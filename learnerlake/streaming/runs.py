@@ -57,3 +57,9 @@ def run_stream_enrolment_upsert(spark: SparkSession, root: str) -> DataFrame:
     src = jobs.read_landing(spark, _landing(root, "challenge_participants"), jobs.PARTICIPANT_COLUMNS)
     out = jobs.enrolment_upsert_stream(spark, src, table, cp)
     return out.select("_id", "versions", "updated_date", "completed_date", "kicked_out_date", "status")
+
+
+def run_stream_late_payment_drops(spark: SparkSession, root: str) -> DataFrame:
+    table, cp = _setup(spark, "stream_late_payment_drops")
+    src = jobs.read_landing(spark, _landing(root, "raw_transaction"), jobs.TRANSACTION_COLUMNS)
+    return jobs.accepted_and_dropped(jobs.late_payment_counts_stream(spark, src, table, cp))
