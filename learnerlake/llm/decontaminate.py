@@ -6,6 +6,7 @@ edits that lie close together.  A stretch of text within k edits of a segment of
 characters shares at least m - q + 1 - k * q of its q-grams, all of them on
 neighbouring diagonals.  So shared q-grams are counted in overlapping diagonal
 bands, first for whole items, and only bands that reach the bound are aligned.
+Items too short for that are looked for as they are, at word borders.
 The benchmark is the query set: it travels in blocks of bounded size to the
 documents, which are neither shuffled nor compared with each other.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from learnerlake.llm import text as tx
+from learnerlake.llm.windows import ranges as _ranges
 
 GRAM = 8  # bytes, which one 64-bit number holds
 #: Any quote of QUOTE + QUOTE_STRIDE bytes holds a short segment.
@@ -43,6 +46,8 @@ MATCH = T.StructType([
     T.StructField("end", T.LongType()),
     T.StructField("edits", T.LongType()),
 ])
+#: Bytes of letters and digits; all letters beyond ASCII are made of bytes from 128 on.
+_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _ARROW_MATCH = pa.struct([(name, pa.int64()) for name in MATCH.names])
 
 
@@ -60,14 +65,49 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - GRAM + 1,), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def _slots(codes: np.ndarray) -> np.ndarray:
-    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
+def item_bytes(text: str) -> np.ndarray:
+    """An item as it is looked for."""
+    return normal(np.frombuffer(text.strip(" \t\n\v\f\r").encode(), np.uint8))[0]
+
+
+class ShortItems:
+    """Items under ``min_chars`` bytes, found where they stand as a whole between word borders."""
+
+    def __init__(self, rows: list[tuple[int, str]], min_chars: int):
+        self.items: dict[str, list[int]] = {}
+        for item, text in rows:
+            data = item_bytes(text)
+            if 0 < len(data) < min_chars:
+                self.items.setdefault(data.tobytes().decode("latin-1"), []).append(item)
+
+    def automaton(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for text, items in self.items.items():
+            found.add_word(text, (len(text), items))
+        found.make_automaton()
+        return found
+
+    @staticmethod
+    def matches(
+        automaton: ahocorasick.Automaton, data: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item, start byte, end byte, 0) of every place."""
+        body, places = normal(data)
+        edges = np.searchsorted(places, bounds)
+        for last, (size, items) in automaton.iter(body.tobytes().decode("latin-1")):
+            start, end = last + 1 - size, last + 1
+            row = int(np.searchsorted(edges, start, "right")) - 1
+            low, high = edges[row], edges[row + 1]
+            inside = (start > low and _LETTER[body[start - 1 : start + 1]].all()) or (
+                end < high and _LETTER[body[end - 1 : end + 1]].all()
+            )
+            if end <= high and not inside:
+                for item in items:
+                    yield row, item, int(places[start]), int(places[last]) + 1, 0
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of all ranges in a row."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
 def _crowded(keys: np.ndarray, least: int) -> np.ndarray:
@@ -107,9 +147,9 @@ class Index:
     def of(cls, rows: list[tuple[int, str]], min_chars: int) -> Index | None:
         texts, short, long, begin = [], [], [], 0
         for item, text in rows:
-            data = normal(np.frombuffer(text.strip(" \t\n\v\f\r").encode(), np.uint8))[0]
+            data = item_bytes(text)
             size = len(data)
-            if size < max(min_chars, GRAM):
+            if size < min_chars:
                 continue
             if size > QUOTE:
                 short += [(item, begin + c, QUOTE) for c in _cuts(size, QUOTE, QUOTE_STRIDE)]
@@ -239,11 +279,13 @@ def with_matches(
 
     Case and the kind of white space don't count.  A quote of 72 bytes of an item is
     found wherever it begins; an item of up to 64 bytes has to be there as a whole,
-    but for its share of edits.  Items under ``min_chars``
-    bytes, empty and null ones are not looked for, as they would match ordinary
-    text.  A null text has no matches.  ``keep`` names the columns to return,
+    but for its share of edits.  One under ``min_chars`` bytes (at least eight) has to
+    stand there whole and unchanged, between word borders; a common word among the items
+    will therefore be found in most texts.  Empty and null items are not looked for.
+    A null text has no matches.  ``keep`` names the columns to return,
     by default all; a column ``matches`` of the input is replaced.
     """
+    min_chars = max(min_chars, GRAM)
     names = [c for c in keep or docs.columns if c != "matches"]
     blocks: list[list[tuple[int, str]]] = [[]]
     held = 0
@@ -255,15 +297,19 @@ def with_matches(
             blocks.append([])
             held = 0
 
-    def passes(index: Index | None, columns: list[str], more: bool):
+    def passes(index: Index | None, short: ShortItems, columns: list[str], more: bool):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = short.automaton() if short.items else None
             for batch in batches:
                 lists = batch.column("matches").to_pylist() if more else [[] for _ in range(batch.num_rows)]
                 data, bounds = tx.text_bytes(pc.utf8_lower(batch.column(text)))
-                for a, b in tx.chunks(bounds) if index else ():
+                for a, b in tx.chunks(bounds) if index or automaton else ():
                     part = data[bounds[a] : bounds[b]]
                     edges = bounds[a : b + 1] - bounds[a]
-                    for row, item, start, end, edits in index.matches(part, edges):
+                    found = index.matches(part, edges) if index else []
+                    if automaton:
+                        found = [*found, *short.matches(automaton, part, edges)]
+                    for row, item, start, end, edits in found:
                         points = lambda upto, row=row: int(((part[edges[row] : upto] & 0xC0) != 0x80).sum())
                         lists[a + row].append(
                             {"item_id": item, "start": points(start), "end": points(end), "edits": edits}
@@ -279,5 +325,5 @@ def with_matches(
     for number, block in enumerate(blocks):
         columns = names if number == len(blocks) - 1 else [c for c in docs.columns if c != "matches"]
         schema = T.StructType([docs.schema[c] for c in columns] + [T.StructField("matches", T.ArrayType(MATCH))])
-        docs = docs.mapInArrow(passes(Index.of(block, min_chars), columns, number > 0), schema)
+        docs = docs.mapInArrow(passes(Index.of(block, min_chars), ShortItems(block, min_chars), columns, number > 0), schema)
     return docs

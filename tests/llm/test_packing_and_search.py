@@ -179,3 +179,14 @@ def test_url_rules(spark):
     assert len(found) == len(rows)
     for r in found:
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == cases[r["url"]], r["url"]
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    items = [(1, "What is 2+2?"), (2, "Été  à Paris"), (3, ""), (4, None), (5, "x")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = ["So: (what\nIS 2+2?) Four.", "été à paris", "été à parisien", "wwhat is 2+2?", "what is 2+", "", None, "an x", "axe", "what is 2+2?" * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(m) for m in r["matches"]] for r in decontaminate.with_matches(docs, benchmark).collect()}
+    assert found[0] == [(1, 5, 17, 0)] and found[1] == [(2, 0, 11, 0)] and found[7] == [(5, 3, 4, 0)]
+    assert found[9] == [(1, 0, 12, 0), (1, 12, 24, 0)]
+    assert not any(found[k] for k in (2, 3, 4, 5, 6, 8))
