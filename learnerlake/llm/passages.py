@@ -53,23 +53,22 @@ def runs_of(docs: np.ndarray, data: np.ndarray, bounds: np.ndarray, width: int)
 
 def copied(runs: wd.Runs, width: int) -> list[np.ndarray]:
     """Spans of words (doc, start, end) whose windows a smaller document id holds too."""
-    _, group, counts = np.unique(runs.mark, return_inverse=True, return_counts=True)
-    runs = runs.take(np.flatnonzero(counts[group] > 1))
+    runs = wd.meeting(runs)
     if not len(runs.doc):
         return []
     twice = wd.later(wd.equal_strings(runs.data, runs.begin, runs.size), runs.doc)
     found = [np.stack((runs.doc, runs.start, runs.start + runs.count + width - 1))[:, twice]]
-    runs = runs.take(~twice)
     # The windows of what is left, one by one.
-    joined = runs.data[wd.ranges(runs.begin, runs.size)]
-    word = np.append(0, np.flatnonzero(joined == 32) + 1)
-    words = runs.count + width - 1
-    first = wd.ranges(np.cumsum(words) - words, runs.count)
-    doc = np.repeat(runs.doc, runs.count)
-    start = wd.ranges(runs.start, runs.count)
-    begin = word[first]
-    twice = wd.later(wd.equal_strings(joined, begin, word[first + width] - begin), doc)
-    found.append(np.stack((doc, start, start + width))[:, twice])
+    for part in wd.parted(wd.meeting(runs.take(~twice))):
+        joined = part.data[wd.ranges(part.begin, part.size)]
+        word = np.append(0, np.flatnonzero(joined == 32) + 1)
+        words = part.count + width - 1
+        first = wd.ranges(np.cumsum(words) - words, part.count)
+        doc = np.repeat(part.doc, part.count)
+        start = wd.ranges(part.start, part.count)
+        begin = word[first]
+        twice = wd.later(wd.equal_strings(joined, begin, word[first + width] - begin), doc)
+        found.append(wd.joined_spans(np.stack((doc, start, start + width))[:, twice]))
     return found
 
 
@@ -79,10 +78,11 @@ def remove_copied_passages(docs: DataFrame, width: int = 13, doc_id: str = "doc_
     Every word in a window of ``width`` words that a document with a smaller id
     holds too is removed; the other words stay, with one space between them.
     Windows are judged on the input.  Null and empty texts have no words.  Ids
-    must be integers; rows with one id count as the same document, so they
-    don't remove each other's words.
+    must be integers.  Where different texts share an id, their order is that of a
+    hash; texts without an id come after all others.  A row that repeats another
+    counts as the same document.
     """
-    docs = docs.select(doc_id, text)
+    docs, numbers = wd.numbered(docs.select(doc_id, text))
     buckets = wd.bucket_count(docs, text)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def remove_copied_passages(docs: DataFrame, width: int = 13, doc_id: str = "doc_
     def meet(table: pa.Table) -> pa.Table:
         runs, done = wd.received(table, sizes)
         found = copied(runs, width) if runs else []
-        return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []))
+        return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []), buckets)
 
     spans = docs.mapInArrow(send, wd.SENT).groupBy("bucket").applyInArrow(meet, wd.SPANS)
 
@@ -128,4 +128,5 @@ def remove_copied_passages(docs: DataFrame, width: int = 13, doc_id: str = "doc_
         )
         return [np.diff(top), np.diff(top) - np.diff(left), kept]
 
-    return wd.without_spans(docs, spans, buckets, f"{doc_id} long, n_words long, n_removed long, kept_text string", finish)
+    schema = f"{doc_id} long, n_words long, n_removed long, kept_text string"
+    return wd.with_given_ids(wd.without_spans(docs, spans, buckets, schema, finish), numbers)

@@ -62,18 +62,18 @@ def ranges_of(lead: np.ndarray, splitters: np.ndarray) -> np.ndarray:
 
 def copied(runs: wd.Runs, width: int) -> list[np.ndarray]:
     """Spans of bytes (doc, start, end) whose windows also start earlier."""
-    _, group, counts = np.unique(runs.mark, return_inverse=True, return_counts=True)
-    runs = runs.take(np.flatnonzero(counts[group] > 1))
+    runs = wd.meeting(runs)
     if not len(runs.doc):
         return []
     twice = wd.later(wd.equal_strings(runs.data, runs.begin, runs.size), runs.doc, runs.start)
     found = [np.stack((runs.doc, runs.start, runs.start + runs.size))[:, twice]]
-    runs = runs.take(~twice)
-    doc = np.repeat(runs.doc, runs.count)
-    start = wd.ranges(runs.start, runs.count)
-    begin = wd.ranges(runs.begin, runs.count)
-    twice = wd.later(wd.equal_strings(runs.data, begin, np.full(len(begin), width)), doc, start)
-    found.append(np.stack((doc, start, start + width))[:, twice])
+    # The windows of what is left, one by one.
+    for part in wd.parted(wd.meeting(runs.take(~twice))):
+        doc = np.repeat(part.doc, part.count)
+        start = wd.ranges(part.start, part.count)
+        begin = wd.ranges(part.begin, part.count)
+        twice = wd.later(wd.equal_strings(part.data, begin, np.full(len(begin), width)), doc, start)
+        found.append(wd.joined_spans(np.stack((doc, start, start + width))[:, twice]))
     return found
 
 
@@ -83,9 +83,11 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
     A byte is removed if a string of ``width`` bytes that covers it also starts
     earlier: in a document with a smaller id, or before it in its own.  Strings
     are judged on the input.  ``kept`` is binary, as a cut may part a character.
-    Null and empty texts have no bytes.  Ids must be unique integers.
+    Null and empty texts have no bytes.  Ids must be integers.  Where different texts
+    share an id, their order is that of a hash; texts without an id come after all
+    others.  A row that repeats another counts as the same document.
     """
-    docs = docs.select(doc_id, text)
+    docs, numbers = wd.numbered(docs.select(doc_id, text))
     buckets = wd.bucket_count(docs, text)
 
     def runs_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[wd.Runs, np.ndarray]]:
@@ -118,7 +120,7 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
     def meet(table: pa.Table) -> pa.Table:
         runs, done = wd.received(table, lambda count, _: count + width - 1)
         found = copied(runs, width) if runs else []
-        return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []))
+        return wd.span_table(done + ([wd.joined_spans(np.concatenate(found, axis=1))] if found else []), buckets)
 
     spans = docs.mapInArrow(send, wd.SENT).groupBy("bucket").applyInArrow(meet, wd.SPANS)
 
@@ -137,4 +139,4 @@ def remove_copied_bytes(docs: DataFrame, width: int = 100, doc_id: str = "doc_id
         return [np.diff(bounds), np.diff(total(gone)), np.diff(total(opened)), kept]
 
     schema = f"{doc_id} long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return wd.without_spans(docs, spans, buckets, schema, finish)
+    return wd.with_given_ids(wd.without_spans(docs, spans, buckets, schema, finish), numbers)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnerlake.llm import text as tx
+from learnerlake.session import run_dir
 
 #: Text for each bucket, on average.
 BUCKET_BYTES = 4_000_000
@@ -26,11 +27,14 @@ BUCKET_BYTES = 4_000_000
 #: Text whose runs a task holds and sends at a time; a batch of Spark's is bounded in rows only.
 SEND_BYTES = 12_000_000
 
+#: Windows that a task compares one by one at a time.
+WINDOWS = 400_000
+
 LEVEL = 5  # of compression
 
 SENT = "bucket int, runs long, body binary"
 NO_ID = -(1 << 63)  # stands for a null id on the way
-SPANS = "doc long, start long, end long"
+SPANS = "part int, doc long, start long, end long"
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -142,6 +146,24 @@ class Runs:
         return cls(doc, start, count, high << 16 | low, np.cumsum(size) - size, size, data)
 
 
+def meeting(runs: Runs) -> Runs:
+    """The runs whose anchor's mark another one has too; no other can hold an equal window."""
+    _, group, counts = np.unique(runs.mark, return_inverse=True, return_counts=True)
+    return runs.take(np.flatnonzero(counts[group] > 1))
+
+
+def parted(runs: Runs) -> Iterator[Runs]:
+    """The runs in parts of about ``WINDOWS`` windows; those with one mark stay together."""
+    runs = runs.take(np.argsort(runs.mark, kind="stable"))
+    first = np.append(np.flatnonzero(np.diff(runs.mark, prepend=-1)), len(runs.mark))
+    windows = np.append(0, np.cumsum(runs.count))[first]
+    group = 0
+    while group < len(first) - 1:
+        last = max(group + 1, int(np.searchsorted(windows, windows[group] + WINDOWS, "right")) - 1)
+        yield runs.take(np.arange(first[group], first[last]))
+        group = last
+
+
 def sent(runs: Runs, bucket: np.ndarray, done: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
     """One row for each bucket, and one with the spans that are settled already."""
     order = np.argsort(bucket, kind="stable")
@@ -166,9 +188,14 @@ def received(table: pa.Table, sizes: Callable) -> tuple[Runs | None, list[np.nda
     return (Runs.unpacked(rows, sizes) if rows else None), done
 
 
-def span_table(found: list[np.ndarray]) -> pa.Table:
-    columns = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-    return pa.table(dict(zip(("doc", "start", "end"), map(pa.array, columns), strict=True)))
+def part_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The group in which a document meets its spans."""
+    return (tx.mix(ids) % np.uint64(parts)).astype(np.int32)
+
+
+def span_table(found: list[np.ndarray], parts: int) -> pa.Table:
+    doc, start, end = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    return pa.table({"part": part_of(doc, parts), "doc": doc, "start": start, "end": end})
 
 
 def joined_spans(found: np.ndarray) -> np.ndarray:
@@ -183,6 +210,34 @@ def joined_spans(found: np.ndarray) -> np.ndarray:
     return np.stack((doc[new], start[new], (reach - base)[last]))
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The documents (id, text) with an id of their own each, and the original ids by these.
+
+    Ids that are unique stay, and nothing more is returned.  Otherwise rows are numbered
+    in the order of ids, then of a hash of the text; those without an id come last.  Rows
+    equal in both get one number.
+    """
+    doc_id, text = docs.columns
+    if docs.groupBy(doc_id).count().where(f"count > 1 OR `{doc_id}` IS NULL").isEmpty():
+        return docs, None
+    rows = docs.select(F.col(doc_id).alias("given"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    order = [F.col("given").asc_nulls_last(), F.col("hash")]
+    numbers = rows.select("given", "hash").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    path = run_dir(docs.sparkSession, "numbers")
+    numbers.withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    numbers = docs.sparkSession.read.parquet(path)
+    same = rows["given"].eqNullSafe(numbers["given"]) & (rows["hash"] == numbers["hash"])
+    return rows.join(numbers, same).select(F.col("number").alias(doc_id), F.col("text").alias(text)), numbers
+
+
+def with_given_ids(found: DataFrame, numbers: DataFrame | None) -> DataFrame:
+    """The result by number with the ids that the documents came with; the id is the first column."""
+    if numbers is None:
+        return found
+    doc_id, *others = found.columns
+    return found.join(numbers, found[doc_id] == numbers["number"]).select(F.col("given").alias(doc_id), *others)
+
+
 def bucket_count(docs: DataFrame, text: str) -> int:
     """Buckets for this much text, so that each fits in a task's memory."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -203,7 +258,7 @@ def without_spans(
         for batch in batches:
             data, bounds = tx.text_bytes(batch.column(1))
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
-            part = (tx.mix(ids) % np.uint64(parts)).astype(np.int32)
+            part = part_of(ids, parts)
             order = np.argsort(part, kind="stable")
             rows = []
             for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
@@ -214,11 +269,6 @@ def without_spans(
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, ["part", "texts", "body"])
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = (tx.mix(batch.column(0).to_numpy()) % np.uint64(parts)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", *batch.schema.names])
-
     def meet(texts: pa.Table, marks: pa.Table) -> pa.Table:
         ids, sizes, bodies = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
         for count, packed in zip(texts["texts"].to_pylist(), texts["body"].to_pylist(), strict=True):
@@ -227,7 +277,7 @@ def without_spans(
             sizes.append(np.frombuffer(body, "<i8", count, 8 * count))
             bodies.append(np.frombuffer(body, np.uint8, offset=16 * count))
         ids, bounds = np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(sizes)))
-        # Rows with one id all get its spans.
+        # Equal rows share an id and get the same spans.
         order = np.argsort(ids, kind="stable")
         doc, start, end = (marks[name].to_numpy() for name in ("doc", "start", "end"))
         low, high = (np.searchsorted(ids[order], doc, side) for side in ("left", "right"))
@@ -238,8 +288,7 @@ def without_spans(
 
     names = [field.split()[0] for field in schema.split(", ")]
     texts = docs.mapInArrow(pack, "part int, texts long, body binary")
-    marks = spans.mapInArrow(mark, f"part int, {SPANS}")
-    return texts.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(meet, schema)
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(meet, schema)
 
 
 def _array(column: np.ndarray | pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ def test_stages_keep_columns_and_take_effect(docs, spark, scratch):
         stage(spark, current, scratch).write.parquet(f"{scratch}/{number}")
         found = spark.read.parquet(f"{scratch}/{number}")
         assert found.columns == current.columns
+        # The input's own column n_words is not that of the quality measures.
+        assert found.where("n_words IS DISTINCT FROM doc_id").isEmpty()
         current = found
         counts.append(current.count())
     assert counts == sorted(counts, reverse=True) and counts[1] < counts[0] and counts[3] < counts[2]

@@ -173,3 +173,27 @@ def test_repeated_rows(spark, texts):
     assert lines.dedup_lines(twice).count() == 3
     digests = {hashlib.sha256(r["kept_text"].encode()).hexdigest() for r in found[:2]}
     assert len(digests) == 1
+
+
+@pytest.mark.parametrize("remove", [passages.remove_copied_passages, suffixes.remove_copied_bytes])
+def test_rows_that_share_an_id_keep_their_own_text(spark, remove):
+    prose = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(0, prose("a")), (1, prose("a")), (1, prose("b")), (None, prose("a")), (None, prose("c")), (2, None), (2, "")]
+    rows += [(3, prose("d")), (3, prose("d")), (4, prose("b"))]
+    found = remove(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = sorted((str(r["doc_id"]), r["n_removed"] > 0, r[1] > 0) for r in found.collect())
+    assert kept == sorted([
+        ("0", False, True), ("1", True, True), ("1", False, True), ("None", True, True), ("None", False, True),
+        ("2", False, False), ("2", False, False), ("3", False, True), ("3", False, True), ("4", True, True),
+    ])
+
+
+def test_runs_are_parted_between_marks(monkeypatch):
+    monkeypatch.setattr(windows, "WINDOWS", 10)
+    rng = np.random.default_rng(4)
+    mark, count = rng.integers(0, 30, 200), rng.integers(1, 9, 200)
+    number = np.arange(200)
+    parts = list(windows.parted(windows.Runs(number, number, count, mark, number, count, np.zeros(0, np.uint8))))
+    assert sorted(np.concatenate([p.doc for p in parts]).tolist()) == number.tolist()
+    assert sum(len(set(p.mark.tolist())) for p in parts) == len(set(mark.tolist()))
+    assert all(p.count.sum() <= 10 or len(set(p.mark.tolist())) == 1 for p in parts)
