@@ -8,23 +8,30 @@ so a lost executor or a stopped run never repeats a finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnerlake.llm import decontaminate, lines, packing, quality, simhash
 from learnerlake.session import run_dir
 
 
+def apart(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The documents with columns that no operator adds to, and how to get the original ones back."""
+    names = {c: f"given_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed(names), {c: F.col(names.get(c, c)).alias(c) for c in docs.columns}
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality.quality_measures(docs).where("kept").select(*docs.columns)
+    docs, columns = apart(docs)
+    return quality.quality_measures(docs).where("kept").select(*columns.values())
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that three documents share out of all but the newest; drop what is empty then."""
-    found = lines.dedup_lines(docs).where("n_dropped < n_lines")
-    columns = [F.col("kept_text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    found = found.select(*columns)
+    given, columns = apart(docs)
+    found = lines.dedup_lines(given).where("n_dropped < n_lines")
+    found = found.select(*(columns | {"text": F.col("kept_text").alias("text")}).values())
     return found.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
@@ -45,7 +52,8 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def benchmark_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.with_matches(docs, benchmark).where("size(matches) = 0").select(*docs.columns)
+    docs, columns = apart(docs)
+    return decontaminate.with_matches(docs, benchmark).where("size(matches) = 0").select(*columns.values())
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
