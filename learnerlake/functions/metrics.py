@@ -57,8 +57,3 @@ def percent_where(pred: Column, digits: int = 2) -> Column:
 def distinct_values(col: Column | str) -> Column:
     """Sorted distinct non-NULL values; ``[]`` for a group with none."""
     return F.sort_array(F.collect_set(as_col(col)))
-
-
-def sum_or_null(col: Column | str) -> Column:
-    """Sum of non-NULL values, NULL when there are none."""
-    return F.sum(as_col(col))

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnerlake.operators.conform import drop_columns
 from learnerlake.operators.snapshots import SnapshotTable
 from learnerlake.plans import accounts, catalog, challenges, history, learners, quality, revenue, staging
 from learnerlake.plans.tables import Tables
@@ -274,7 +275,7 @@ def run_quarantine_bad_transactions(spark: SparkSession, root: str) -> DataFrame
     )
     accepted = F.size("reasons") == 0
     clean = store.overwrite_table(
-        staging.stage_raw_transaction(flagged.where(accepted).drop("reasons")), "staging", "raw_transaction_clean"
+        staging.stage_raw_transaction(drop_columns(flagged.where(accepted), ["reasons"])), "staging", "raw_transaction_clean"
     )
     quarantine = store.overwrite_table(flagged.where(~accepted), "quarantine", "raw_transaction")
     return clean.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from learnerlake.functions.metrics import classify, count_where, flag_equals
 from learnerlake.functions.parse import date_label, days_between, parse_amount
+from learnerlake.operators.conform import project
 from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup, union_by_name
 from learnerlake.operators.snapshots import SnapshotTable
 
@@ -65,16 +66,16 @@ def report_challenge_participants(participants: DataFrame, challenges: DataFrame
 
 def _product_columns(df: DataFrame, money_is_text: bool) -> DataFrame:
     money = (lambda c: parse_amount(F.col(c))) if money_is_text else F.col
-    return df.select(
-        "_id",
-        F.col("title").alias("entity_title"),
-        F.col("currency").alias("entity_currency"),
-        F.col("communityobjectid").alias("entity_community"),
-        money("minamount").alias("entity_minamount"),
-        money("suggestedamount").alias("entity_suggestedamount"),
-        money("amount").alias("entity_amount"),
-        F.col("pricetype").alias("entity_pricetype"),
-    )
+    return project(df, {
+        "_id": "_id",
+        "entity_title": "title",
+        "entity_currency": "currency",
+        "entity_community": "communityobjectid",
+        "entity_minamount": money("minamount"),
+        "entity_suggestedamount": money("suggestedamount"),
+        "entity_amount": money("amount"),
+        "entity_pricetype": "pricetype",
+    })
 
 
 def _product_totals(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnerlake import jobs
+from learnerlake.__main__ import merge_transactions, refresh_monthly_revenue
+from learnerlake.operators.conform import drop_columns, project
 from learnerlake.operators.snapshots import SnapshotTable
 from learnerlake.plans import erasure, history, reports, staging, views
 from learnerlake.plans.tables import Tables
@@ -134,3 +136,26 @@ def test_schema_drift(spark, data_dir):
     assert found["raw_transaction", "retrycount"] == ("present", True)
     assert found["raw_transaction", "status"] == ("present", False)
     assert found["challenge_participants", "items"] == ("present", True)
+
+
+def test_folder_access_is_staged_unchanged(spark, data_dir):
+    root = f"{data_dir}/odd"
+    got, want = staging.run_stage_folder_access(spark, root), Tables(spark, root).raw("folder_access")
+    assert got.dtypes == want.dtypes and bag(got) == bag(want)
+
+
+def test_dropped_and_projected_columns(spark):
+    rows = spark.createDataFrame([(1, "a", 2)], "Id int, name string, other int")
+    assert drop_columns(rows, ["ID", "absent"]).columns == ["name", "other"]
+    got = project(rows, {"label": "name", "next": F.col("Id") + 1})
+    assert got.columns == ["label", "next"] and tuple(got.first()) == ("a", 2)
+
+
+def test_store_jobs_run_twice_alike(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    txn = Tables(spark, root).transactions
+    want = bag(history.dedupe_latest_transactions(txn).groupBy("status").count())
+    monthly = bag(views.monthly_product_counts(txn))
+    for _ in range(2):
+        assert bag(merge_transactions(spark, root, scratch)) == want
+        assert bag(refresh_monthly_revenue(spark, root, scratch)) == monthly
