@@ -313,6 +313,11 @@ def run_challenge_price_history_extend(spark: SparkSession, root: str) -> DataFr
     return history.price_history_changes(before, after)
 
 
+def run_catalogue_export_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.catalogue_export_changes(t.challenges, staging.stage_challenge(t.raw("challenge_second_export")))
+
+
 def run_transaction_price_asof(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     prices = history.challenge_price_history(history.price_versions(t.challenges))

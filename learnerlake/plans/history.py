@@ -83,6 +83,29 @@ def price_history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_export_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """What the newer of two staged catalogue exports adds, removes or changes, per challenge.
+
+    A challenge is taken as of its last update in each export.  Where an export has
+    several rows of that time, each column takes its greatest value among them.
+    """
+    columns = [c for c in older.columns if c not in ("_id", "updated_date")]
+
+    def as_of_last_update(rows: DataFrame, name: str) -> DataFrame:
+        last = rows.groupBy("_id").agg(F.max("updated_date").alias("__last"))
+        rows = rows.join(last, "_id").where(F.col("updated_date").eqNullSafe(F.col("__last")))
+        return rows.groupBy("_id").agg(*[F.max(c).alias(c) for c in columns]).select("_id", F.struct(*columns).alias(name))
+
+    both = as_of_last_update(older, "old").join(as_of_last_update(newer, "new"), "_id", "full")
+    differs = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in sorted(columns)]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    listed = F.when(F.col("change") == "changed", F.array_compact(F.array(*differs)))
+    return both.withColumn("change", change).select(
+        "_id", "change", F.coalesce(listed, F.array().cast("array<string>")).alias("changed_columns"),
+        F.col("old.amount").alias("amount_before"), F.col("new.amount").alias("amount_after"),
+    ).where("change != 'changed' OR size(changed_columns) > 0")
+
+
 def transaction_price_asof(txn: DataFrame, history: DataFrame) -> DataFrame:
     """Attach to each challenge payment the price version in force when paid.
 

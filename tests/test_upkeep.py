@@ -159,3 +159,29 @@ def test_store_jobs_run_twice_alike(spark, data_dir, scratch):
     for _ in range(2):
         assert bag(merge_transactions(spark, root, scratch)) == want
         assert bag(refresh_monthly_revenue(spark, root, scratch)) == monthly
+
+
+def test_catalogue_export_changes(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    exports = []
+    for frame in (t.challenges, staging.stage_challenge(t.raw("challenge_second_export"))):
+        rows = {}
+        for r in frame.collect():
+            rows.setdefault(r["_id"], []).append(r.asDict())
+        current = {}
+        for key, found in rows.items():
+            time = lambda r: (r["updated_date"] is not None, r["updated_date"])
+            last = max(found, key=time)["updated_date"] if any(r["updated_date"] for r in found) else None
+            found = [r for r in found if r["updated_date"] == last]
+            current[key] = {c: max((r[c] for r in found if r[c] is not None), default=None) for c in found[0]}
+        exports.append(current)
+    old, new = exports
+    want = {}
+    for key in old.keys() | new.keys():
+        a, b = old.get(key), new.get(key)
+        columns = sorted(c for c in a if a[c] != b[c] and c != "updated_date") if a and b else []
+        if columns or not (a and b):
+            change = "changed" if a and b else "removed" if a else "added"
+            want[key] = (change, columns, a and a["amount"], b and b["amount"])
+    got = {r["_id"]: tuple(r)[1:] for r in jobs.run_catalogue_export_changes(spark, t.root).collect()}
+    assert got == want and {v[0] for v in want.values()} == {"added", "removed", "changed"}
