@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from learnerlake.operators.conform import drop_columns
 from learnerlake.operators.snapshots import SnapshotTable
-from learnerlake.plans import accounts, catalog, challenges, history, learners, quality, revenue, staging
+from learnerlake.plans import accounts, behaviour, catalog, challenges, history, learners, quality, revenue, staging
 from learnerlake.plans.tables import Tables
 from learnerlake.session import run_dir
 from learnerlake.sources.store import Store
@@ -123,6 +123,15 @@ def run_subscriber_movement_monthly(spark: SparkSession, root: str) -> DataFrame
     return learners.subscriber_movement_monthly(Tables(spark, root).transactions)
 
 
+def run_enrolment_history_features(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return behaviour.enrolment_history_features(t.participants, t.transactions)
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.products_bought_together(Tables(spark, root).transactions)
+
+
 def run_monthly_active_learners(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return learners.monthly_active_learners(
