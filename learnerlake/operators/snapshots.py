@@ -50,9 +50,13 @@ class SnapshotTable:
         last = self._latest()
         return None if last is None else last["number"]
 
-    def has_merged(self, batch_id: str) -> bool:
+    def batches(self) -> DataFrame:
+        """(number, batch) of every change so far."""
         commits = self._commits()
-        return commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
+        return (self.spark.createDataFrame([], COMMITS) if commits is None else commits).select("number", "batch")
+
+    def has_merged(self, batch_id: str) -> bool:
+        return not self.batches().where(F.col("batch") == batch_id).isEmpty()
 
     def part_of(self, key: Column) -> Column:
         """The part that rows with this key lie in."""

@@ -200,6 +200,26 @@ def extend_transaction_report(
     return report.replace(new, batch_id, parts)
 
 
+def extend_participant_report(
+    report: SnapshotTable, staged: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame], batch_id: str
+) -> DataFrame:
+    """Fold a batch of enrolments and challenges into the stored enrolment report.
+
+    Tables are given as for the payment report.  ``report`` is split by ``challenge_id``;
+    the parts with a challenge that has new versions or enrolments are made again from
+    the staging tables.  The same batch again changes nothing.
+    """
+    if report.has_merged(batch_id):
+        return report.current()
+    enrolled = report.part_of(F.col("programobjectid"))
+    touched = arrived["challenge_participants"].select(enrolled.alias("part")).unionByName(
+        arrived["challenge"].select(report.part_of(F.col("_id")).alias("part"))
+    )
+    parts = [r["part"] for r in touched.distinct().collect()]
+    participants = staged["challenge_participants"].where(enrolled.isin(parts))
+    return report.replace(report_challenge_participants(participants, staged["challenge"]), batch_id, parts)
+
+
 def run_report_challenge_participants(spark, root: str) -> DataFrame:
     """Build and overwrite the report table ``report_challenge_participants``."""
     from learnerlake.plans.tables import Tables
