@@ -71,19 +71,29 @@ def _quoted(pattern: str) -> str:
 
 
 def found(text: str, pattern: str, quick: str) -> Column:
-    """All leftmost matches: start, end (code points), value, its digits, and 24 characters before it."""
+    """All leftmost matches: start, end (code points), value, its digits, and 24 characters before it.
+
+    A match ends where the lengths of all gaps and matches up to it add up to.  These sums
+    are built by adding neighbours 1, 2, 4 ... places away, so a text with very many
+    matches takes little more time for each.
+    """
     kind = "array<struct<start:int,end:int,value:string,digits:string,before:string>>"
+    pieces = (
+        f"zip_with(split({text}, {_quoted(pattern)}, -1), regexp_extract_all({text}, {_quoted(pattern)}, 0), "
+        "(gap, value) -> named_struct('gap', gap, 'value', value))"
+    )
+    ends = (
+        "aggregate(sequence(0, int(log2(size(p)))), transform(p, x -> length(x.gap) + coalesce(length(x.value), 0)), "
+        "(sums, k) -> transform(sums, (v, i) -> v + coalesce(get(sums, i - shiftleft(1, k)), 0)))"
+    )
     match = (
-        "named_struct('start', a.at + length(x.gap), 'end', a.at + length(x.gap) + length(x.value), 'value', x.value, "
+        "named_struct('start', end - length(x.value), 'end', end, 'value', x.value, "
         "'digits', regexp_replace(x.value, '[^0-9]', ''), 'before', right(x.gap, 24))"
     )
+    # The one-element array gives the pieces a name, so they are found once.
     return F.expr(
-        f"if({text} rlike {_quoted(quick)}, aggregate("
-        f"zip_with(split({text}, {_quoted(pattern)}, -1), regexp_extract_all({text}, {_quoted(pattern)}, 0), "
-        f"(gap, value) -> named_struct('gap', gap, 'value', value)), "
-        f"named_struct('at', 0, 'found', cast(array() as {kind})), "
-        f"(a, x) -> named_struct('at', a.at + length(x.gap) + coalesce(length(x.value), 0), "
-        f"'found', if(x.value is null, a.found, concat(a.found, array({match})))), a -> a.found), cast(array() as {kind}))"
+        f"if({text} rlike {_quoted(quick)}, cast(transform(array({pieces}), p -> "
+        f"filter(zip_with(p, {ends}, (x, end) -> {match}), x -> x.value is not null))[0] as {kind}), cast(array() as {kind}))"
     )
 
 
