@@ -51,7 +51,30 @@ def url_parts(url: str | Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def _table(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
+def site_rules(listed: DataFrame) -> DataFrame:
+    """Rules for ``judge_urls`` from a table of ``host``, ``path`` and ``verdict``, one site rule for each row.
+
+    A null or empty path stands for the whole site.  Rows without a host or a verdict make no rule, and
+    of rows that name one host and path the greatest verdict counts (block before allow).
+    """
+    host, path = F.translate("host", UPPER, LOWER), F.coalesce("path", F.lit(""))
+    escaped = lambda text: F.regexp_replace(text, r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    site_ends = F.when(F.col("path") == "", F.lit("(?:/|$)")).otherwise(F.lit(""))
+    tokens = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    rows = listed.where("host is not null and verdict is not null").groupBy(host.alias("host"), path.alias("path")).agg(
+        F.max("verdict").alias("verdict")
+    )
+    return rows.select(
+        F.concat("host", "path").alias("name"),
+        F.concat(F.lit(r"^(?:[^/]*\.)?"), escaped("host"), escaped("path"), site_ends).alias("pattern"),
+        "verdict",
+        F.lit(True).alias("site"),
+        F.array_union(tokens("host", "[a-z0-9]+"), tokens(F.lower("path"), "[a-z0-9]+(?=[^a-z0-9])")).alias("tokens"),
+    )
+
+
+def rule_table(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
+    """A short list of rules as a table."""
     rows = [
         F.struct(
             F.lit(r.name).alias("name"), F.lit(r.pattern).alias("pattern"), F.lit(r.verdict).alias("verdict"),
@@ -63,10 +86,12 @@ def _table(spark: SparkSession, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple[Rule, ...], default: str = "allow", url: str = "url"
+    pages: DataFrame, rules: tuple[Rule, ...] | DataFrame, default: str = "allow", url: str = "url"
 ) -> DataFrame:
     """Every row with ``host``, ``path``, ``rule``, ``pattern_rule`` and ``verdict``.
 
+    ``rules`` are a short list or a table of any size with the columns of ``site_rules``.
+
     The longest site rule that fits decides (of two equally long ones, the last
     by name); without one, a pattern rule; without that, ``default``.  Each
     distinct URL is judged once, however many rows have it.  A null URL fits no
@@ -79,7 +104,7 @@ def judge_urls(
     target = F.concat(host, path)
     words = urls.select("url", target.alias("target"), F.explode(F.array_distinct(F.split(F.lower(target), "[^a-z0-9]+"))).alias("token"))
 
-    table = _table(pages.sparkSession, rules)
+    table = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
     entries = table.select("name", F.explode("tokens").alias("token"))
     common = words.join(entries.select("token").distinct(), "token").groupBy("token").count()
     index = entries.join(common, "token", "left").groupBy("name").agg(

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from learnerlake.llm import decontaminate, packing, private, urls
@@ -181,6 +182,49 @@ def test_url_rules(spark):
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == cases[r["url"]], r["url"]
 
 
+def test_many_url_rules_from_a_table(spark):
+    number = F.col("id")
+    listed = spark.range(100_000).select(
+        F.concat(F.when(number % 3 == 0, "Shop.").otherwise(""), F.lit("site"), number % 70_000, F.lit(".example")).alias("host"),
+        F.when(number % 2 == 0, F.concat(F.lit("/a+("), number % 5, F.lit("/"))).alias("path"),
+        F.when(number % 7 == 0, "allow").otherwise("block").alias("verdict"),
+    )
+    listed = listed.unionByName(spark.createDataFrame([(None, "/", "block"), ("x.example", None, None)], "host string, path string, verdict string"))
+    rules = {}
+    for host, path, verdict in listed.collect():
+        if None not in (host, verdict):
+            key = (host.lower(), path or "")
+            rules[key] = max(verdict, rules.get(key, ""))
+    hosts = ["site{}.example", "shop.site{}.example", "a.shop.site{}.example", "notsite{}.example", "site{}.example.org"]
+    paths = ["", "/", "/a+(2/x", "/a+(2", "/aa(4/"]
+    given = [f"http://{host.format(k)}{path}" for k in range(0, 70_000, 997) for host in hosts for path in paths]
+    pages = spark.createDataFrame([(url,) for url in given], "url string")
+    found = urls.judge_urls(pages, urls.site_rules(listed)).collect()
+    assert len(found) == len(given)
+    for r in found:
+        parts = r.host.split(".")
+        fit = [
+            (len(host + path), host + path, rules[host, path])
+            for host in (".".join(parts[k:]) for k in range(len(parts)))
+            for path in {r.path[:k] for k in range(len(r.path) + 1)}
+            if (host, path) in rules
+        ]
+        assert (r.rule, r.verdict) == (max(fit)[1:] if fit else (None, "allow")), r.url
+    assert {r.verdict for r in found} == {"allow", "block"} and {r.rule is None for r in found} == {True, False}
+
+
+def test_private_data_in_a_text_full_of_it(spark):
+    # Made up for the test: 60,000 host addresses, some out of range, between words of two scripts.
+    pieces = [f"10.{k % 300}.0.{k % 250}" + (" ", " é𝄞 ", "\n")[k % 3] for k in range(60_000)]
+    want, at = [], 0
+    for k, piece in enumerate(pieces):
+        if k % 300 < 256:
+            want.append((at, at + len(piece.split()[0])))
+        at += len(piece)
+    found = private.find_private(spark.createDataFrame([(1, "".join(pieces))], "doc_id int, text string")).first()
+    assert [(s.start, s.end) for s in found.base] == want == [(s.start, s.end) for s in found.spans]
+
+
 def test_short_benchmark_items_are_found_whole(spark):
     items = [(1, "What is 2+2?"), (2, "Été  à Paris"), (3, ""), (4, None), (5, "x")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
