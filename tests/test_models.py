@@ -3,7 +3,10 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +36,34 @@ def test_everyone_gets_five_unseen_products(spark, data_dir):
         assert not found[learner] & known
 
 
+def test_recommended_products_have_the_highest_scores(monkeypatch):
+    monkeypatch.setattr(models, "LEARNERS_AT_ONCE", 7)
+    monkeypatch.setattr(models, "PRODUCTS_AT_ONCE", 16)
+    rng = np.random.default_rng(3)
+    wanted = rng.normal(size=(40, 8)).astype("float32")
+    offered = (rng.normal(size=(200, 8)) * rng.pareto(2, size=(200, 1))).astype("float32")
+    ids = rng.permutation(1000)[:200].astype("int32")  # a block of products has only some of the ids
+    seen = [rng.choice(1000, 300, replace=False).astype("int32") for _ in wanted]
+    learners = pa.table({"uid": pa.array(range(40), pa.int32()), "seen": seen, "features": list(wanted)})
+    found = models._best_unseen(learners, pa.table({"iid": ids, "features": list(offered)}), 5).to_pylist()
+    for uid, known in enumerate(seen):
+        scores = {i: s for i, s in zip(ids, wanted[uid] @ offered.T, strict=True) if i not in set(known)}
+        assert {r["iid"] for r in found if r["uid"] == uid} == set(sorted(scores, key=scores.get)[-5:])
+
+
+def test_each_block_of_products_is_searched(spark, monkeypatch):
+    rows = [(f"l{i}", "challenge", f"p{(i * j) % 11}", 1.0) for i in range(30) for j in (1, 2, 3)]
+    inter = spark.createDataFrame(rows, "learnerobjectid string, product_kind string, product_id string, weight double")
+
+    def found():
+        return {(r.learnerobjectid, r.product_id, r["rank"]) for r in models.product_recommendations(inter).collect()}
+
+    whole = found()
+    monkeypatch.setattr(models, "PRODUCTS_IN_BLOCK", 4)
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", lambda *_: 1 / 0)  # scores every pair
+    assert found() == whole and len({r[0] for r in whole}) == 30
+
+
 def test_ids_do_not_depend_on_partitions(spark):
     values = spark.range(500).select(F.concat(F.lit("v"), F.col("id") % 300).alias("v"))
     one, two = (
