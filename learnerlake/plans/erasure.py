@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnerlake.operators.enrich import union_by_name
+from learnerlake.operators.keys import without_keys
 from learnerlake.operators.snapshots import SnapshotTable
 from learnerlake.sources.store import Store
 
@@ -47,7 +48,7 @@ def erase_learners(
         return snapshots[table].current() if table in snapshots else store.read_table(*table)
 
     def left(rows: DataFrame) -> DataFrame:
-        return rows.join(erased, rows[LEARNER] == erased["__erased"], "left_anti")
+        return without_keys(rows, erased.withColumnRenamed("__erased", LEARNER), LEARNER)
 
     every = [*tables, *snapshots]
     if not store.has_table(work, "counts"):
