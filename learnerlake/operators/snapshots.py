@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from learnerlake.operators.dedupe import latest_per_key
+from learnerlake.operators.keys import split_by_keys
 
 PART, PLACE = "__part", "__place"
 # True in a row that only marks its part as written, for a part may have no rows.
@@ -128,11 +129,16 @@ def merge_latest(
     """Merge ``batch`` rows into ``current`` (kept rows with counts) by key.
 
     A batch row replaces the kept row when it comes first under ``order``
-    and is inserted when its key is new; ``versions_col`` adds up.
+    and is inserted when its key is new; ``versions_col`` adds up.  Kept rows
+    that the batch doesn't concern are passed on as they are.
     """
     incoming = batch.withColumn(versions_col, F.lit(1).cast("bigint"))
-    union = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return latest_per_key(union, keys, order, versions_col=versions_col, weight_col=versions_col)
+    if current is None:
+        return latest_per_key(incoming, keys, order, versions_col=versions_col, weight_col=versions_col)
+    met, others = split_by_keys(current, batch, keys)
+    union = met.unionByName(incoming.select(*current.columns))
+    merged = latest_per_key(union, keys, order, versions_col=versions_col, weight_col=versions_col)
+    return merged.unionByName(others)
 
 
 def replace_by_key(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

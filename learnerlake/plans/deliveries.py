@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from learnerlake.operators.dedupe import latest_per_key
 from learnerlake.operators.enrich import union_by_name
+from learnerlake.operators.keys import with_keys, without_keys
 from learnerlake.operators.snapshots import SnapshotTable, merge_latest
 from learnerlake.plans import reports, views
 from learnerlake.plans.history import TRANSACTION_ORDER
@@ -122,11 +123,11 @@ class PaymentDeliveries:
             staged = self.staged()
             ids = staged.where(F.col("delivery") == delivery).select("_id").distinct()
             parts = self._parts(ids)
-            others = staged.where(F.col("delivery") != delivery).join(ids, "_id", "left_semi")
+            others = with_keys(staged.where(F.col("delivery") != delivery), ids, "_id")
             after = self.store.overwrite_table(latest_per_key(others, ["_id"], TRANSACTION_ORDER), "work", folder)
             held = self.table.current(parts)
-            self.store.overwrite_table(self._outcomes(held.join(ids, "_id", "left_semi"), after, delivery), "report", report)
-            rest = held.join(ids, "_id", "left_anti").unionByName(after)
+            self.store.overwrite_table(self._outcomes(with_keys(held, ids, "_id"), after, delivery), "report", report)
+            rest = without_keys(held, ids, "_id").unionByName(after)
             self.table.replace(rest, f"withdraw {delivery}", parts)
         for layer in ("staging", "work"):
             if self.store.has_table(layer, folder):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from learnerlake.operators import keys
+from learnerlake.operators import keys, snapshots
 from learnerlake.plans import erasure
 from learnerlake.sources.store import Store
 
@@ -22,6 +22,16 @@ def test_rows_with_and_without_keys(spark, monkeypatch, words):
     assert values(keys.without_keys(rows, asked, "k")) == sorted(set(values(rows)) - having)
 
 
+def test_a_merge_moves_only_what_the_batch_concerns(spark, monkeypatch):
+    current = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v"), F.lit(1).cast("bigint").alias("versions"))
+    batch = spark.createDataFrame([("5", 5000), ("new", 1)], "k string, v long")
+    ranked, rank = [], snapshots.latest_per_key
+    monkeypatch.setattr(snapshots, "latest_per_key", lambda rows, *a, **b: ranked.append(rows.count()) or rank(rows, *a, **b))
+    merged = {r.k: (r.v, r.versions) for r in snapshots.merge_latest(current, batch, ["k"], [("v", "desc")]).collect()}
+    assert merged == {**{str(i): (i, 1) for i in range(1000)}, "5": (5000, 2), "new": (1, 1)}
+    assert ranked[0] < 10
+
+
 def test_an_erasure_sorts_no_rows_that_stay(spark, scratch, monkeypatch):
     store = Store(spark, scratch)
     store.overwrite_table(spark.range(1000).select(F.col("id").cast("string").alias("learnerobjectid")), "raw", "t")
