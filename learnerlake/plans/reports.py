@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnerlake.functions.metrics import classify, count_where, flag_equals
+from learnerlake.functions.metrics import classify, flag_equals
 from learnerlake.functions.parse import date_label, days_between, parse_amount
 from learnerlake.operators.conform import project
 from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup, union_by_name
+from learnerlake.operators.keys import split_by_keys
 from learnerlake.operators.snapshots import SnapshotTable
 
 REPORT_PARTICIPANT_COLUMNS = [
@@ -79,29 +80,33 @@ def _product_columns(df: DataFrame, money_is_text: bool) -> DataFrame:
 
 
 def _product_totals(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Payments summed per learner and product, times the rows that the product has.
+    """What each payment adds to its learner's totals: its own figures, times the rows that its product has.
 
     These are the totals over payments joined with their products, found
-    without that join.
+    without that join: only payments for products with several rows are joined,
+    with the number of these rows.
     """
-    status = F.col("status")
     product = ["purchasetype", "entityobjectid"]
-    sums = {
-        "total_paid": F.sum("amount_paid"),
-        "transaction_count": F.count("_id"),
-        "successful_tx_count": count_where(status == "Success"),
-        "failed_tx_count": count_where(status.isNotNull() & (status != "Success")),
-    }
-    paid = facts.where(F.col("purchasetype").isin(list(dims)) & F.col("learnerobjectid").isNotNull())
-    paid = paid.groupBy("learnerobjectid", *product).agg(*(c.alias(name) for name, c in sums.items()))
+    success = F.col("status") == "Success"
+    paid_type = facts.select(F.sum("amount_paid").alias("s")).schema["s"].dataType
+    paid = facts.where(F.col("purchasetype").isin(list(dims)) & F.col("learnerobjectid").isNotNull()).select(
+        "learnerobjectid", *product,
+        F.col("amount_paid").cast(paid_type).alias("total_paid"),
+        F.col("_id").isNotNull().cast("bigint").alias("transaction_count"),
+        F.coalesce(success, F.lit(False)).cast("bigint").alias("successful_tx_count"),
+        F.coalesce(~success, F.lit(False)).cast("bigint").alias("failed_tx_count"),
+    )
     listed = union_by_name([
         df.select(F.lit(kind).alias(product[0]), F.col("_id").alias(product[1])) for kind, df in dims.items()
     ])
-    versions = listed.groupBy(*product).agg(F.count(F.lit(1)).alias("versions"))
+    repeated = listed.groupBy(*product).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    several, single = split_by_keys(paid, repeated, product)
     times = F.coalesce("versions", F.lit(1)).cast("decimal(10,0)")
-    return paid.join(versions, product, "left").select(
-        "learnerobjectid", *((F.col(name) * times).cast(paid.schema[name].dataType).alias(name) for name in sums)
+    measures = [f for f in paid.schema.fields if f.name not in ("learnerobjectid", *product)]
+    several = several.join(repeated, product, "left").select(
+        "learnerobjectid", *((F.col(f.name) * times).cast(f.dataType).alias(f.name) for f in measures)
     )
+    return several.unionByName(single.drop(*product))
 
 
 def report_transaction_details(

@@ -1,9 +1,11 @@
 """Plan shape: no Python UDFs, no shuffle in staging, pruned scans."""
 
+import re
+
 import pytest
 
 from learnerlake import jobs
-from learnerlake.plans import staging, views
+from learnerlake.plans import reports, staging, views
 from learnerlake.plans.tables import Tables
 
 
@@ -37,6 +39,13 @@ def test_view_scan_is_pruned(spark, data_dir):
     )
 
 
+def test_payments_are_totalled_without_moving_each_of_them(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    text = plan(reports.report_transaction_details(t.transactions, t.challenges, t.folders))
+    assert re.search(r"hashpartitioning\(learnerobjectid#\d+, \d+\)", text)
+    assert not re.search(r"hashpartitioning\(learnerobjectid#\d+, purchasetype", text)
+
+
 def test_command_line_lists_every_job():
     from learnerlake.__main__ import available_jobs
 
