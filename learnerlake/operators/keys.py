@@ -21,17 +21,27 @@ def _place(columns: Sequence[str]) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(place, 6), F.lit(WORDS)), place.bitwiseAND(63).cast("int")
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that may have one of ``keys``, and the rows that certainly have none."""
+def key_bits(keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The bit table of ``keys``; store it if several tables are to be split by it."""
     word, bit = _place(columns)
-    bits = keys.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word").agg(
+    return keys.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("__bit"))).alias("__bits")
     )
+
+
+def split_by_bits(rows: DataFrame, bits: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key has its bit set, and the others; equal keys are always on one side."""
+    word, bit = _place(columns)
     marked = rows.withColumn("__word", word).join(F.broadcast(bits), "__word", "left")
     possible = F.coalesce(F.getbit("__bits", bit) == 1, F.lit(False))
     return marked.where(possible).select(*rows.columns), marked.where(~possible).select(*rows.columns)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have one of ``keys``, and the rows that certainly have none."""
+    return split_by_bits(rows, key_bits(keys, columns), columns)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is in ``keys``."""
     return split_by_keys(rows, keys, [column])[0].join(keys, column, "left_semi").select(*rows.columns)

@@ -38,10 +38,12 @@ def report_tables(store: Store, parts: int = PARTS) -> dict[str, SnapshotTable]:
 def _counts(store: Store, name: str, delivery: int) -> DataFrame:
     raw = store.read_table("raw", name)
     here, earlier = raw.where(F.col("delivery") == delivery), raw.where(F.col("delivery") < delivery)
-    known = earlier.join(here.select("_id"), "_id", "left_semi").agg(F.count_distinct("_id"))
+    known = F.lit(0).cast("bigint")
+    if not earlier.isEmpty():
+        known = with_keys(earlier.select("_id"), here.select("_id"), "_id").agg(F.count_distinct("_id")).scalar()
     after = store.read_table("staging", name).where(F.col("delivery") <= delivery).agg(F.count(F.lit(1)))
     found = here.agg(F.count(F.lit(1)).alias("rows_delivered"), F.count_distinct("_id").alias("ids"))
-    return found.withColumns({"known_ids": known.scalar(), "rows_after": after.scalar()}).select(
+    return found.withColumns({"known_ids": known, "rows_after": after.scalar()}).select(
         F.lit(name).alias("table_name"), "rows_delivered", (F.col("ids") - F.col("known_ids")).alias("new_ids"),
         "known_ids", "rows_after",
     )

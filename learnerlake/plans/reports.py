@@ -11,7 +11,7 @@ from learnerlake.functions.metrics import classify, flag_equals
 from learnerlake.functions.parse import date_label, days_between, parse_amount
 from learnerlake.operators.conform import project
 from learnerlake.operators.enrich import attach_group_totals, lookup, typed_lookup, union_by_name
-from learnerlake.operators.keys import split_by_keys
+from learnerlake.operators.keys import key_bits, split_by_bits, split_by_keys
 from learnerlake.operators.snapshots import SnapshotTable
 
 REPORT_PARTICIPANT_COLUMNS = [
@@ -175,33 +175,34 @@ def extend_transaction_report(
 
     ``staged`` holds the whole staging tables, the batch included, and ``arrived``
     the batch's own rows.  ``report`` is split by ``learnerobjectid``.  A learner is
-    affected by own new payments and by new versions of products paid for.  Only
-    their rows are worked out again, and only the parts of the table that hold them
-    are written, all in one step.  The same batch again changes nothing.
+    affected by own new payments and by new versions of products paid for.  Their rows
+    are worked out again, with those of the few others that share a bit with them, and only
+    the parts of the table that hold these rows are written, all in one step.  A new
+    report is made from all staged payments.  The same batch again changes nothing.
     """
     if report.has_merged(batch_id):
         return report.current()
-    paid = staged["raw_transaction"].where(F.col("purchasetype").isin(list(PRODUCT_TABLES.values())))
+    payments, dims = staged["raw_transaction"], (staged["challenge"], staged["folder"])
+    if report.latest_snapshot() is None:
+        return report.replace(report_transaction_details(payments, *dims), batch_id)
+    learner, product, kinds = ["learnerobjectid"], ["purchasetype", "entityobjectid"], list(PRODUCT_TABLES.values())
     products = union_by_name([
-        arrived[name].select(F.lit(kind).alias("purchasetype"), F.col("_id").alias("entityobjectid"))
+        arrived[name].select(F.lit(kind).alias(product[0]), F.col("_id").alias(product[1]))
         for name, kind in PRODUCT_TABLES.items()
-    ]).distinct()
-    affected = (
-        arrived["raw_transaction"]
-        .where(F.col("purchasetype").isin(list(PRODUCT_TABLES.values())))
-        .select("learnerobjectid")
-        .unionByName(paid.join(products, ["purchasetype", "entityobjectid"], "left_semi").select("learnerobjectid"))
-        .distinct()
-        .select(F.col("learnerobjectid").alias("__learner"))
-    )
-    parts = [r[0] for r in affected.select(report.part_of(F.col("__learner"))).distinct().collect()]
-
-    def of_affected(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(affected, rows["learnerobjectid"].eqNullSafe(affected["__learner"]), how)
-
-    new = report_transaction_details(of_affected(paid, "left_semi"), staged["challenge"], staged["folder"])
-    if parts and (old := report.current(parts)) is not None:
-        new = new.unionByName(of_affected(old, "left_anti"))
+    ])
+    paid = payments.where(F.col("purchasetype").isin(kinds))
+    for_products, _ = split_by_keys(paid.select(*learner, *product), products, product)
+    own = arrived["raw_transaction"].where(F.col("purchasetype").isin(kinds))
+    affected = key_bits(own.select(*learner).unionByName(for_products.select(*learner)), learner)
+    # Stored, as it is used for each reading of payments and report; it holds no ids.
+    affected.write.mode("overwrite").parquet(f"{report.path}/affected")
+    affected = report.spark.read.parquet(f"{report.path}/affected")
+    again, _ = split_by_bits(paid, affected, learner)
+    parts = [r[0] for r in again.select(report.part_of(F.col(*learner))).distinct().collect()]
+    new = report_transaction_details(again, *dims)
+    if parts:
+        _, others = split_by_bits(report.current(parts), affected, learner)
+        new = new.unionByName(others)
     return report.replace(new, batch_id, parts)
 
 
@@ -216,6 +217,9 @@ def extend_participant_report(
     """
     if report.has_merged(batch_id):
         return report.current()
+    if report.latest_snapshot() is None:
+        whole = report_challenge_participants(staged["challenge_participants"], staged["challenge"])
+        return report.replace(whole, batch_id)
     enrolled = report.part_of(F.col("programobjectid"))
     touched = arrived["challenge_participants"].select(enrolled.alias("part")).unionByName(
         arrived["challenge"].select(report.part_of(F.col("_id")).alias("part"))

@@ -129,6 +129,8 @@ def test_json_count_and_flatten(spark, ansi):
     df = spark.createDataFrame([(c,) for c, _, _ in JSON_CASES], "j string")
     counted = [r[0] for r in df.select(json_item_count(F.col("j"), ELEMENT)).collect()]
     assert counted == [n for _, n, _ in JSON_CASES]
+    plan = df.select(json_item_count(F.col("j"), ELEMENT))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1  # each cell is parsed once
     flat = flatten_json_list(df, "j", ELEMENT, {"a": "a_values", "b": "b_values"})
     assert [r.a_values for r in flat.collect()] == [f for _, _, f in JSON_CASES]
     assert flat.first().b_values == "true,false"

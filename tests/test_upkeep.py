@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from learnerlake import jobs
 from learnerlake.__main__ import merge_transactions, refresh_monthly_revenue
 from learnerlake.operators.conform import drop_columns, project
+from learnerlake.operators import keys
 from learnerlake.operators.snapshots import SnapshotTable
 from learnerlake.plans import erasure, history, reports, staging, views
 from learnerlake.plans.tables import Tables
@@ -61,6 +62,30 @@ def test_report_rewrites_only_parts_with_affected_learners(spark, scratch):
     assert files() == after
 
 
+def test_affected_learners_are_picked_without_a_join(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keys, "WORDS", 1)  # so that many learners share a bit
+    texts = ["transactiontype", "communityobjectid", "originalcurrency", "currency", "paymentprovider", "paymentmethod", "paymentbrand"]
+    pay = lambda low, high: spark.range(low, high).selectExpr(
+        "concat('t', id) AS _id", "if(id % 9 = 0, NULL, concat('l', id % 90)) AS learnerobjectid", "'CHALLENGE' AS purchasetype",
+        "concat('c', id % 30) AS entityobjectid", "'Success' AS status", "TIMESTAMP '2024-01-01' AS transactioncreatedat",
+        *[f"'x' AS {c}" for c in texts], *[f"CAST(id AS decimal(18,4)) AS {c}" for c in ("amount_paid", "originalamount")],
+    )
+    product = lambda low, high: spark.range(low, high).selectExpr(
+        "concat('c', id) AS _id", *[f"'x' AS {c}" for c in ("title", "currency", "communityobjectid", "pricetype")],
+        *[f"CAST(1 AS decimal(18,4)) AS {c}" for c in ("amount", "suggestedamount", "minamount")],
+    )
+    plans, details = [], reports.report_transaction_details
+    monkeypatch.setattr(reports, "report_transaction_details", lambda paid, *dims: (
+        plans.append(paid._jdf.queryExecution().optimizedPlan().toString()), details(paid, *dims))[1])
+    table, folder = SnapshotTable(spark, os.path.join(scratch, "report"), "learnerobjectid", parts=4), product(0, 0)
+    for batch, (paid, sold) in enumerate([((0, 200), (0, 28)), ((200, 203), (28, 29)), ((203, 203), (3, 4))]):
+        arrived = {"raw_transaction": pay(*paid), "challenge": product(*sold), "folder": folder}
+        staged = {name: staged[name].unionByName(rows) for name, rows in arrived.items()} if batch else arrived
+        got = reports.extend_transaction_report(table, staged, arrived, f"b{batch}")
+        assert bag(got) == bag(details(staged["raw_transaction"], staged["challenge"], folder))
+    assert len(plans) == 3 and not any("LeftSemi" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("stop", [0, 2, 3, 6])
 def test_stopped_erasure_is_completed(spark, scratch, monkeypatch, stop):
     store = Store(spark, os.path.join(scratch, "store"))
